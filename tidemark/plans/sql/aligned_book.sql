@@ -1,0 +1,39 @@
+-- Aligned bid/ask book over the view `ticks` (DuckDB dialect).
+-- Valid ticks: positive price; per (symbol, side, ts) highest line_no, then price.
+WITH valid AS (
+    SELECT * FROM ticks WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, side, ts ORDER BY line_no DESC, price DESC) AS rn
+    FROM valid
+),
+winners AS (SELECT symbol, side, ts, price, size FROM ranked WHERE rn = 1),
+events AS (
+    SELECT symbol, ts,
+           max(CASE WHEN side = 'BID' THEN 1 END) AS has_bid,
+           max(CASE WHEN side = 'ASK' THEN 1 END) AS has_ask,
+           max(CASE WHEN side = 'BID' THEN price END) AS bp,
+           max(CASE WHEN side = 'BID' THEN size END) AS bs,
+           max(CASE WHEN side = 'ASK' THEN price END) AS ap,
+           max(CASE WHEN side = 'ASK' THEN size END) AS as_
+    FROM winners GROUP BY symbol, ts
+),
+grouped AS (
+    SELECT *,
+           count(has_bid) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS gb,
+           count(has_ask) OVER (PARTITION BY symbol ORDER BY ts ROWS UNBOUNDED PRECEDING) AS ga
+    FROM events
+),
+filled AS (
+    SELECT symbol, ts, gb, ga,
+           first_value(bp) OVER (PARTITION BY symbol, gb ORDER BY ts) AS bid_price,
+           first_value(bs) OVER (PARTITION BY symbol, gb ORDER BY ts) AS bid_size,
+           first_value(ap) OVER (PARTITION BY symbol, ga ORDER BY ts) AS ask_price,
+           first_value(as_) OVER (PARTITION BY symbol, ga ORDER BY ts) AS ask_size
+    FROM grouped
+)
+SELECT symbol, ts, bid_price, ask_price, bid_size, ask_size,
+       round_even((ask_price + bid_price) / 2 * 100000, 0) / 100000 AS mid,
+       abs(ask_price - bid_price) AS spread
+FROM filled
+WHERE gb > 0 AND ga > 0
