@@ -68,3 +68,31 @@ def new_store_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs and state functions).
+
+    The package is zipped once per SparkContext and added with ``addPyFile``,
+    which also distributes it to the executors of a cluster.
+    """
+    import zipfile
+
+    import tidemark
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(tidemark.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-py-"), "tidemark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("tidemark", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
