@@ -34,6 +34,9 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if isinstance(s.dtype, pd.CategoricalDtype):
+            s = s.astype(object)
+            out[c] = s
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
