@@ -17,7 +17,7 @@ WITH valid AS (
     SELECT * FROM ticks WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol, side, ts ORDER BY line_no DESC, price DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY symbol, side, ts ORDER BY line_no DESC, price DESC, size DESC NULLS LAST) AS rn
     FROM valid
 ),
 winners AS (SELECT symbol, side, ts, price, size FROM ranked WHERE rn = 1),
