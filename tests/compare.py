@@ -37,6 +37,10 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if isinstance(s.dtype, pd.CategoricalDtype):
             s = s.astype(object)
             out[c] = s
+        if s.dtype == object and any(isinstance(v, (list, tuple, np.ndarray)) for v in s.dropna()):
+            out[c] = s.map(lambda v: None if v is None else tuple(
+                None if (x is None or (isinstance(x, float) and math.isnan(x))) else float(x) for x in v))
+            continue
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)

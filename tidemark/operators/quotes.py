@@ -349,8 +349,8 @@ def momentum_factor(quotes: DataFrame, lookbacks: Sequence[int] = (1, 3, 6, 12))
     ).select("symbol", "midx", F.explode(F.array(*[F.lit(k) for k in lookbacks])).alias("k"))
     now = m.select("symbol", "midx", F.col("q").alias("q_now"))
     back = m.select("symbol", F.col("midx").alias("midx_back"), F.col("q").alias("q_back"))
-    x = grid.join(now, on=["symbol", "midx"], how="left")
-    x = x.join(back, (x.symbol == back.symbol) & (back.midx_back == x.midx - x.k), how="left").drop(back.symbol)
+    x = grid.join(now, on=["symbol", "midx"], how="left").withColumn("midx_back", F.col("midx") - F.col("k"))
+    x = x.join(back, on=["symbol", "midx_back"], how="left")
     period = F.last_day(F.make_date((F.col("midx") / 12).cast("int"), (F.col("midx") % 12 + 1).cast("int"), F.lit(1)))
     return x.select(
         "symbol", F.col("k").cast("int").alias("k"), period.alias("ts"),

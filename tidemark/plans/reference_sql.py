@@ -435,6 +435,265 @@ SELECT symbol, make_timestamptz(t * 1000) AS ts, arg_min(quote, msg_id) AS quote
 FROM m WHERE symbol IS NOT NULL AND t IS NOT NULL AND quote IS NOT NULL GROUP BY symbol, t
 """
 
+
+COMPOUNDED_RETURNS_SQL = f"""
+WITH {CLEAN_QUOTES_CTE}, {_SPAN_GRID},
+f AS (SELECT *, last_value(quote IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY idx
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qf FROM g),
+r AS (SELECT *, qf / lag(qf) OVER (PARTITION BY symbol ORDER BY idx) - 1 AS r FROM f)
+SELECT symbol, ts, coalesce(product(1 + r) OVER (PARTITION BY symbol ORDER BY idx
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 1) - 1 AS compounded
+FROM r
+"""
+
+SHIFTED_RETURNS_SQL = f"""
+WITH clean AS (
+    SELECT symbol, ts,
+           CASE WHEN count(DISTINCT quote) = 1 AND NOT isnan(max(quote)) AND max(quote) > 0 THEN max(quote) END AS quote
+    FROM daily_quotes WHERE isodow(ts) <= 5 GROUP BY symbol, ts
+), {_SPAN_GRID},
+r AS (SELECT *, ln(quote) - ln(lag(quote) OVER (PARTITION BY symbol ORDER BY idx)) AS ret FROM g)
+SELECT symbol, ts, ret, lag(ret) OVER w AS past, lead(ret) OVER w AS future
+FROM r WINDOW w AS (PARTITION BY symbol ORDER BY idx)
+"""
+
+MOMENTUM_FACTOR_SQL = f"""
+WITH {CLEAN_QUOTES_CTE},
+good AS (SELECT * FROM clean WHERE quote IS NOT NULL),
+m AS (SELECT symbol, year(ts) * 12 + month(ts) - 1 AS midx, last(quote ORDER BY ts) AS q FROM good GROUP BY ALL),
+spans AS (SELECT symbol, min(midx) AS lo, max(midx) AS hi FROM m GROUP BY symbol),
+grid AS (SELECT symbol, unnest(generate_series(lo, hi)) AS midx FROM spans),
+ks AS (SELECT * FROM (VALUES (1), (3), (6), (12)) v(k))
+SELECT g.symbol, ks.k::INTEGER AS k,
+       last_day(make_date(CAST(g.midx // 12 AS BIGINT), CAST(g.midx % 12 + 1 AS BIGINT), 1)) AS ts,
+       ln(a.q) - ln(b.q) AS factor
+FROM grid g CROSS JOIN ks
+LEFT JOIN m a ON a.symbol = g.symbol AND a.midx = g.midx
+LEFT JOIN m b ON b.symbol = g.symbol AND b.midx = g.midx - ks.k
+"""
+
+COMMON_DATES_SQL = f"""
+WITH {CLEAN_QUOTES_CTE},
+good AS (SELECT * FROM clean WHERE quote IS NOT NULL),
+chosen AS (SELECT symbol FROM good GROUP BY symbol ORDER BY count(*) DESC, symbol ASC LIMIT 3),
+picked AS (SELECT * FROM good WHERE symbol IN (SELECT symbol FROM chosen)),
+days AS (SELECT ts FROM picked GROUP BY ts HAVING count(*) = (SELECT count(*) FROM chosen))
+SELECT symbol, ts, quote FROM picked WHERE ts IN (SELECT ts FROM days)
+"""
+
+TRAILING_RANGE_SQL = """
+WITH r(range, lo) AS (
+    VALUES ('1D', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 1 DAY),
+           ('1W', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 7 DAY),
+           ('1M', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 1 MONTH),
+           ('3M', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 3 MONTH),
+           ('6M', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 6 MONTH),
+           ('1Y', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 12 MONTH),
+           ('2Y', TIMESTAMPTZ '2024-03-15 00:00:00+00' - INTERVAL 24 MONTH),
+           ('ALL', NULL)
+)
+SELECT r.range, q.symbol, q.ts, q.quote FROM daily_quotes q JOIN r
+  ON q.ts <= TIMESTAMPTZ '2024-03-15 00:00:00+00' AND (r.lo IS NULL OR q.ts >= r.lo)
+"""
+
+UNIVERSE_BY_STATUS_SQL = f"""
+WITH {UNIVERSE_CTE},
+p AS (SELECT symbol, c.status AS status FROM products)
+SELECT 'ACTIVE' AS filter, symbol, status FROM p WHERE status = 'ACTIVE'
+UNION ALL SELECT 'DELETED', symbol, status FROM p WHERE status = 'DELETED'
+UNION ALL SELECT 'ALL', symbol, status FROM p
+"""
+
+SEARCH_SYMBOLS_SQL = f"""
+WITH {UNIVERSE_CTE}
+SELECT symbol, c.status AS status FROM products WHERE contains(symbol, 'AB')
+"""
+
+SPLIT_SYMBOL_SQL = f"""
+WITH {UNIVERSE_CTE},
+c AS (SELECT symbol, upper(symbol) || '.4.20' AS code FROM products)
+SELECT symbol, code, upper(split_part(code, '.', 1)) AS ticker, substr(code, strpos(code, '.') + 1) AS suffix FROM c
+"""
+
+_NAMED_RULES = """
+rules(screen, rule_id, metric, lo, hi, period) AS (VALUES
+    ('return_drawdown', 0, 'drawdown', -10.0, 0.0, '6m'), ('return_drawdown', 1, 'return', 5.0, 100.0, '1m'),
+    ('ds_75', 0, 'd-score', 75.0, 100.0, 'actual'),
+    ('pf_9_5', 0, 'Pf', 9.5, 10.0, 'actual'),
+    ('rp_9_5', 0, 'R+', 9.5, 10.0, 'actual'),
+    ('os_9_5', 0, 'Os', 9.5, 10.0, 'actual'),
+    ('low_sc', 0, 'Sc', 0.0, 2.99, 'actual'), ('low_sc', 1, 'Os', 7.01, 10.0, 'actual'),
+    ('low_sc', 2, 'Cs', 7.01, 10.0, 'actual'), ('low_sc', 3, 'Pf', 7.01, 10.0, 'actual'),
+    ('low_sc', 4, 'R-', 7.01, 10.0, 'actual'), ('low_sc', 5, 'Ex', 7.01, 10.0, 'actual'),
+    ('low_sc', 6, 'Rs', 7.01, 10.0, 'actual'), ('low_sc', 7, 'Mc', 7.01, 10.0, 'actual'),
+    ('mid_sc', 0, 'Sc', 4.01, 5.99, 'actual'), ('mid_sc', 1, 'La', 9.01, 10.0, 'actual'),
+    ('mid_sc', 2, 'Pf', 9.01, 10.0, 'actual'), ('mid_sc', 3, 'Ex', 7.01, 10.0, 'actual'),
+    ('mid_sc', 4, 'Rs', 7.01, 10.0, 'actual'), ('mid_sc', 5, 'Mc', 7.01, 10.0, 'actual')
+),
+n_rules AS (SELECT screen, count(*) AS n FROM rules GROUP BY screen),
+hits AS (
+    SELECT DISTINCT r.screen, r.rule_id, m.symbol FROM screen_metrics m JOIN rules r
+      ON m.metric = r.metric AND m.period = r.period
+    WHERE m.value IS NOT NULL AND NOT isnan(m.value) AND m.value BETWEEN r.lo AND r.hi
+),
+members AS (
+    SELECT h.screen, h.symbol FROM hits h JOIN n_rules n USING (screen)
+    GROUP BY h.screen, h.symbol, n.n HAVING count(*) = n.n
+)
+"""
+
+SCREEN_MEMBERS_SQL = f"""
+WITH {_NAMED_RULES}
+SELECT screen, symbol, (count(*) OVER (PARTITION BY screen))::BIGINT AS n_members FROM members
+"""
+
+SCREEN_DASHBOARD_SQL = f"""
+WITH {_NAMED_RULES},
+q AS (SELECT DISTINCT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote FROM daily_quotes)
+SELECT m.screen, q.symbol, q.ts, q.quote FROM members m JOIN q USING (symbol)
+"""
+
+SCREEN_INTERSECT_SQL = f"""
+WITH {UNIVERSE_CTE}
+SELECT symbol FROM ({SCREEN_SQL}) s WHERE symbol IN (SELECT symbol FROM products)
+"""
+
+ORDER_PAGE_SQL = f"""
+WITH cur AS ({LATEST_ORDER_STATUS_SQL}),
+r AS (
+    SELECT account_id, (row_number() OVER (PARTITION BY account_id ORDER BY created_ts DESC, order_id ASC))::BIGINT
+           AS position, order_id, created_ts
+    FROM cur WHERE kind = 'CONDITIONAL' AND status = 'PENDING'
+)
+SELECT * FROM r WHERE position BETWEEN 1 AND 20
+"""
+
+ORDERS_BY_STATUS_SQL = f"""
+WITH cur AS ({LATEST_ORDER_STATUS_SQL})
+SELECT order_id, account_id, symbol, kind, status, amount, updated_ts FROM cur WHERE status = 'PENDING'
+"""
+
+TRADES_BY_STATUS_SQL = """
+SELECT trade_id, account_id, symbol, status, amount, open_ts, open_quote, close_ts, close_quote
+FROM investor_trades WHERE status = 'OPEN'
+"""
+
+ACCOUNT_LOOKUP_SQL = """
+SELECT i.account_id, a.account_id IS NOT NULL AS found, a.leverage, a.opened_ts
+FROM (SELECT DISTINCT account_id FROM investor_orders) i LEFT JOIN investor_accounts a USING (account_id)
+"""
+
+LOAD_ORDERS_SQL = """
+SELECT order_id, account_id, symbol, kind, side, type, amount, quote,
+       thresholds.quote_stop_loss AS stop_loss, thresholds.quote_take_profit AS take_profit,
+       created_ts, status, updated_ts
+FROM (SELECT DISTINCT * FROM investor_orders)
+"""
+
+MEDIAN_DIVERGENCE_SQL = f"""
+WITH od AS ({ORDER_DIVERGENCE_ROWS_SQL})
+SELECT symbol, instrument, median(divergence) AS median_divergence FROM od
+WHERE instrument IS NOT NULL AND divergence IS NOT NULL GROUP BY ALL
+"""
+
+EXECUTION_FEED_REPORT_SQL = f"""
+WITH od AS ({ORDER_DIVERGENCE_ROWS_SQL})
+SELECT symbol, instrument, count(*)::BIGINT AS n_orders, median(latency) AS median_latency,
+       median(divergence) AS median_divergence
+FROM od WHERE instrument IS NOT NULL GROUP BY ALL
+"""
+
+APPROX_MEDIAN_LATENCY_COUNTS_SQL = f"""
+WITH od AS ({ORDER_DIVERGENCE_ROWS_SQL})
+SELECT instrument, count(*)::BIGINT AS n FROM od
+WHERE instrument IS NOT NULL AND latency IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_DIVERGENCE_SQL = f"""
+WITH {_FEED_LINES_CTE}
+SELECT symbol, line_no, {_TS} AS ts, {_num(2)} AS average_divergence, {_num(3)} AS monthly_divergence
+FROM parsed WHERE feed = 'MONTHLY_DIVERGENCE' AND {_TS} IS NOT NULL
+"""
+
+DAILY_REAL_DIVERGENCE_SQL = f"""
+WITH {_FEED_LINES_CTE}
+SELECT symbol, line_no, {_TS} AS ts, {_num(2)} AS profit_difference
+FROM parsed WHERE feed = 'DAILY_REAL_DIVERGENCE' AND {_TS} IS NOT NULL
+"""
+
+_NUM_RE = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+
+VOLATILITY_RATIO_SQL = f"""
+WITH {_FEED_LINES_CTE},
+lev AS (
+    SELECT symbol, line_no, {_TS} AS ts,
+           CASE WHEN regexp_matches(trim(f[2]), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(f[2]) AS INTEGER) END AS periods,
+           CASE WHEN regexp_matches(line, '\\[.*\\]') THEN
+               CASE WHEN trim(regexp_extract(line, '\\[(.*)\\]', 1)) = '' THEN []::DOUBLE[]
+                    ELSE list_transform(string_split(regexp_extract(line, '\\[(.*)\\]', 1), ','),
+                                        lambda x: CASE WHEN regexp_matches(trim(x), '{_NUM_RE}')
+                                                  THEN TRY_CAST(trim(x) AS DOUBLE) END) END
+           END AS list
+    FROM parsed WHERE feed = 'AVG_LEVERAGE'
+)
+SELECT symbol, line_no, ts, periods, list, list[-1] AS ratio FROM lev WHERE ts IS NOT NULL
+"""
+
+STREAM_MESSAGES_SQL = """
+WITH m AS (
+    SELECT msg_id, json_extract_string(value, '$.productName') AS symbol,
+           TRY_CAST(json_extract(value, '$.quote') AS DOUBLE) AS quote,
+           TRY_CAST(json_extract(value, '$.timestamp') AS BIGINT) AS t
+    FROM quote_feed WHERE value <> '' AND json_valid(value)
+)
+SELECT msg_id, symbol, quote, make_timestamptz(t * 1000) AS ts FROM m WHERE symbol IS NOT NULL AND t IS NOT NULL
+"""
+
+STREAM_SUBSCRIBE_SQL = f"""
+WITH {UNIVERSE_CTE}
+SELECT * FROM ({STREAM_MESSAGES_SQL}) m
+WHERE symbol IN (SELECT symbol FROM products WHERE c.status = 'ACTIVE')
+"""
+
+LIVE_QUOTE_BOARD_SQL = f"""
+WITH m AS ({STREAM_MESSAGES_SQL})
+SELECT symbol, arg_max(quote, (ts, msg_id)) AS quote, max(ts) AS ts, count(*)::BIGINT AS n_updates
+FROM m WHERE quote IS NOT NULL GROUP BY symbol
+"""
+
+STREAM_TICK_RANGE_SQL = f"""
+WITH m AS ({STREAM_MESSAGES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC, msg_id DESC) AS rn
+      FROM m WHERE quote IS NOT NULL)
+SELECT symbol, count(*)::BIGINT AS n, min(quote) AS min_quote, max(quote) AS max_quote FROM r WHERE rn <= 100
+GROUP BY symbol
+"""
+
+QUOTE_SNAPSHOT_SQL = """
+SELECT DISTINCT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote,
+       DATE '2024-03-15' AS snapshot_date
+FROM daily_quotes
+"""
+
+FILL_BARS_SQL = f"""
+WITH book AS ({ALIGNED_BOOK_SQL}),
+bars AS (
+    SELECT symbol, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ts, {_BARS}
+    FROM book GROUP BY ALL
+),
+spans AS (SELECT symbol, min(ts) AS lo, max(ts) AS hi FROM bars GROUP BY symbol),
+grid AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS ts FROM spans),
+j AS (SELECT g.symbol, g.ts, b.open, b.high, b.low, b.close, b.spread, b.volume
+      FROM grid g LEFT JOIN bars b USING (symbol, ts))
+SELECT symbol, 'keep' AS policy, ts, open, high, low, close, spread, coalesce(volume, 0)::BIGINT AS volume FROM j
+UNION ALL
+SELECT symbol, 'ffill', ts,
+       last_value(open IGNORE NULLS) OVER w, last_value(high IGNORE NULLS) OVER w,
+       last_value(low IGNORE NULLS) OVER w, last_value(close IGNORE NULLS) OVER w,
+       last_value(spread IGNORE NULLS) OVER w, coalesce(volume, 0)::BIGINT
+FROM j WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 # Reference SQL per job name.
 BY_QUERY: dict[str, str] = {
     "align_bid_ask": ALIGNED_BOOK_SQL,
@@ -472,4 +731,31 @@ BY_QUERY: dict[str, str] = {
     "daily_fixed_divergence": DAILY_FIXED_DIVERGENCE_SQL,
     "load_score_history": LOAD_SCORE_HISTORY_SQL,
     "dedupe_keep_first": DEDUPE_KEEP_FIRST_SQL,
+    "compounded_returns": COMPOUNDED_RETURNS_SQL,
+    "shifted_returns": SHIFTED_RETURNS_SQL,
+    "momentum_factor": MOMENTUM_FACTOR_SQL,
+    "common_dates": COMMON_DATES_SQL,
+    "trailing_range": TRAILING_RANGE_SQL,
+    "universe_by_status": UNIVERSE_BY_STATUS_SQL,
+    "search_symbols": SEARCH_SYMBOLS_SQL,
+    "split_symbol": SPLIT_SYMBOL_SQL,
+    "screen_members": SCREEN_MEMBERS_SQL,
+    "screen_dashboard": SCREEN_DASHBOARD_SQL,
+    "screen_intersect": SCREEN_INTERSECT_SQL,
+    "order_page": ORDER_PAGE_SQL,
+    "orders_by_status": ORDERS_BY_STATUS_SQL,
+    "trades_by_status": TRADES_BY_STATUS_SQL,
+    "account_lookup": ACCOUNT_LOOKUP_SQL,
+    "load_orders": LOAD_ORDERS_SQL,
+    "median_divergence": MEDIAN_DIVERGENCE_SQL,
+    "execution_feed_report": EXECUTION_FEED_REPORT_SQL,
+    "monthly_divergence": MONTHLY_DIVERGENCE_SQL,
+    "daily_real_divergence": DAILY_REAL_DIVERGENCE_SQL,
+    "volatility_ratio": VOLATILITY_RATIO_SQL,
+    "stream_quotes": STREAM_MESSAGES_SQL,
+    "stream_subscribe": STREAM_SUBSCRIBE_SQL,
+    "live_quote_board": LIVE_QUOTE_BOARD_SQL,
+    "stream_tick_range": STREAM_TICK_RANGE_SQL,
+    "quote_snapshot": QUOTE_SNAPSHOT_SQL,
+    "fill_bars": FILL_BARS_SQL,
 }
