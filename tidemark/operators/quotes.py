@@ -131,6 +131,19 @@ def align_panel(quotes: DataFrame) -> DataFrame:
     return grid.join(clean, on=["symbol", "ts"], how="left").select("symbol", "ts", "quote")
 
 
+def filled_panel(panel: DataFrame) -> DataFrame:
+    """Adds ``ffill`` (latest earlier quote) and ``bfill`` (next later quote) per symbol.
+
+    The backward fill runs the same running window over a descending sort, as a
+    frame that ends at unboundedFollowing would be recomputed for every row.
+    """
+    fwd = Window.partitionBy("symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy("symbol").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
+    return panel.select("symbol", "ts", "quote",
+                        F.last("quote", ignorenulls=True).over(fwd).alias("ffill"),
+                        F.last("quote", ignorenulls=True).over(back).alias("bfill"))
+
+
 def common_dates(quotes: DataFrame, symbols: Sequence[str] | None = None, top: int = 3) -> DataFrame:
     """Days on which every chosen symbol has a usable quote, one row per chosen symbol.
 

@@ -71,3 +71,13 @@ def ranked_page_job(spark: SparkSession, base: str, metric: str = "return", peri
                     order: str = "DESC", page: int = 0, per_page: int = 50) -> DataFrame:
     """One page of products ranked by a metric over a period."""
     return S.ranked_page(_metrics(spark, base), metric, period, order, page, per_page)
+
+
+def screen_sizes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Member count of each named screen (screens without members give no row)."""
+    return S.screen_sizes(S.screen_members(_metrics(spark, base), S.NAMED_SCREENS))
+
+
+def screens_union_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct products passing any of the named screens."""
+    return S.screens_union(S.screen_members(_metrics(spark, base), S.NAMED_SCREENS))

@@ -144,3 +144,14 @@ def quote_snapshot_job(spark: SparkSession, base: str, snapshot_date: str = "202
     stores.snapshot(spark, s, f"{path}/scores", snapshot_date)
     return stores.snapshot(spark, q, f"{path}/quotes", snapshot_date).select(
         "symbol", "ts", "quote", F.col("snapshot_date"))
+
+
+def filled_panel_job(spark: SparkSession, base: str) -> DataFrame:
+    """The aligned panel with each hole forward-filled and back-filled per product."""
+    return Q.filled_panel(Q.align_panel(_quotes(spark, base)))
+
+
+def indicator_chain_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily quotes with 20-day averages and bands, 10-row rate of change and recursive indicators beside them."""
+    s = ind.series(_quotes(spark, base))
+    return ind.indicator_chain(s, [("ma", {}), ("roc", {}), ("recursive", {})])
