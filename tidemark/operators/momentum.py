@@ -80,12 +80,18 @@ def period_panel(quotes: DataFrame, timeframe: str = "D", crop: bool = True) ->
     if timeframe == "D":
         q = q.withColumn("pidx", F.col("pidx").cast("bigint"))
         calendar = calendar.withColumn("pidx", F.col("pidx").cast("bigint"))
+    # The period table is small next to the quotes it summarises (one row per
+    # symbol and period) and every later step reads it several times, so it is
+    # written once to the checkpoint folder instead of being recomputed from
+    # the raw quotes in each branch of the plan.
+    calendar = calendar.checkpoint()
+    q = q.checkpoint()
     w = Window.partitionBy("symbol").orderBy("pidx")
     prev_q, prev_i = F.lag("q").over(w), F.lag("pidx").over(w)
     r = q.select(
         "symbol", "pidx",
         F.when(prev_i == F.col("pidx") - 1, F.log("q") - F.log(prev_q)).alias("r"),
-    ).filter(F.col("r").isNotNull())
+    ).filter(F.col("r").isNotNull()).checkpoint()
     return PeriodPanel(calendar=calendar, quotes=q, returns=r)
 
 

@@ -694,6 +694,52 @@ SELECT symbol, 'ffill', ts,
 FROM j WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+
+BUILD_BAR_STORE_SQL = f"""
+WITH book AS ({ALIGNED_BOOK_SQL})
+SELECT symbol, '1min' AS resolution, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ts,
+       {_BARS}
+FROM book GROUP BY ALL
+UNION ALL
+SELECT symbol, '1h', time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00'), {_BARS}
+FROM book GROUP BY ALL
+"""
+
+LAND_TICK_HOURS_SQL = """
+SELECT symbol, side, ts, price, size, line_no AS seq, CAST(ts AS DATE) AS date, hour(ts)::INTEGER AS hour
+FROM (SELECT DISTINCT * FROM ticks)
+WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0 AND size IS NOT NULL
+  AND NOT ((isodow(ts) = 5 AND hour(ts) >= 23) OR isodow(ts) = 6 OR (isodow(ts) = 7 AND hour(ts) < 21))
+"""
+
+SCAN_ANALYTICS_SQL = f"""
+WITH lines AS (SELECT DISTINCT ON (symbol, feed, line_no) * FROM feed_lines),
+x AS (
+    SELECT symbol, feed, line_no, line,
+           line IS NULL OR regexp_matches(line, '^\\s*$') AS blank,
+           string_split(regexp_replace(line, '\\[.*\\]', 'LIST'), ',') AS f,
+           regexp_matches(line, '\\[.*\\]') AS has_list
+    FROM lines
+),
+y AS (
+    SELECT *, NOT blank AND regexp_matches(trim(coalesce(f[1], '')), '^[+-]?[0-9]+$') AS parsed,
+           CASE feed
+             WHEN 'AVG_LEVERAGE' THEN NOT regexp_matches(trim(coalesce(f[2], '')), '^[+-]?[0-9]+$')
+                                      OR NOT (has_list AND f[3] = 'LIST')
+             WHEN 'ORDER_DIVERGENCE' THEN f[2] IS NULL OR f[2] IN ('', 'nan', 'N/A') OR {_num(3)} IS NULL
+                                          OR {_num(4)} IS NULL OR {_num(5)} IS NULL
+             WHEN 'RETURN_DIVERGENCE' THEN {_num(2)} IS NULL OR {_num(3)} IS NULL
+             WHEN 'MONTHLY_DIVERGENCE' THEN {_num(2)} IS NULL OR {_num(3)} IS NULL
+             ELSE {_num(2)} IS NULL
+           END AS has_null
+    FROM x
+)
+SELECT symbol, feed, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE blank)::BIGINT AS n_blank,
+       count(*) FILTER (WHERE parsed)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE parsed AND has_null)::BIGINT AS n_incomplete
+FROM y GROUP BY symbol, feed
+"""
+
 # Reference SQL per job name.
 BY_QUERY: dict[str, str] = {
     "align_bid_ask": ALIGNED_BOOK_SQL,
@@ -758,4 +804,8 @@ BY_QUERY: dict[str, str] = {
     "stream_tick_range": STREAM_TICK_RANGE_SQL,
     "quote_snapshot": QUOTE_SNAPSHOT_SQL,
     "fill_bars": FILL_BARS_SQL,
+    "build_bar_store": BUILD_BAR_STORE_SQL,
+    "bar_store_restart": BUILD_BAR_STORE_SQL,
+    "land_tick_hours": LAND_TICK_HOURS_SQL,
+    "scan_analytics": SCAN_ANALYTICS_SQL,
 }
