@@ -35,11 +35,7 @@ NAMED_SCREENS: dict[str, list[Rule]] = {
     "mid_sc": [("Sc", 4.01, 5.99), ("La", 9.01, 10), ("Pf", 9.01, 10)] + [(m, 7.01, 10) for m in ("Ex", "Rs", "Mc")],
 }
 
-METRICS = (
-    "return", "drawdown", "trades", "return_drawdown", "divergence", "var", "investors", "trader_equity",
-    "days_listed", "current_investment_usd", "d-score", "Ex", "Mc", "Rs", "Ra", "Os", "Cs", "R+", "R-",
-    "Dc", "La", "Pf", "Sc",
-)
+# The periods a screen rule can name.
 PERIODS = ("2y", "12m", "6m", "3m", "1m", "actual")
 
 
@@ -50,6 +46,8 @@ def rules_table(spark: SparkSession, screens: Mapping[str, Sequence[Rule]]) -> D
         for i, rule in enumerate(rules):
             metric, lo, hi = rule[0], float(rule[1]), float(rule[2])
             period = rule[3] if len(rule) > 3 else "actual"
+            if period not in PERIODS:
+                raise ValueError(f"unknown period {period!r} in screen {name!r}; use one of {PERIODS}")
             rows.append((name, i, metric, period, lo, hi, len(rules)))
     return spark.createDataFrame(
         rows, "screen string, rule_id int, metric string, period string, lo double, hi double, n_rules int")
