@@ -3,17 +3,21 @@
 import math
 from datetime import date, datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from tidemark.functions import calendars as cal
 from tidemark.functions.scalars import mid_price, safe_divide
 from tidemark.operators import accounts as A
 from tidemark.operators import bars as B
 from tidemark.operators import book as K
+from tidemark.operators import integrity as I
 from tidemark.operators import portfolio as P
 from tidemark.operators import quotes as Q
 from tidemark.operators import screens as S
+from tidemark.plans import execution_jobs, ticks_jobs
 from tidemark.sources import feeds, stores
 
 TICKS = "symbol string, side string, ts timestamp, price double, size double, source_file string, line_no long"
@@ -69,7 +73,6 @@ def test_repeated_ticks_resolve_by_line_then_price(spark):
 def test_mid_rounds_half_to_even_on_the_binary_value(spark):
     df = spark.createDataFrame([(1.10001, 1.10002), (1.23455, 1.23455), (0.000015, 0.000015)], "b double, a double")
     got = [r[0] for r in df.select(mid_price("b", "a")).collect()]
-    import numpy as np
     want = [float(np.round((a + b) / 2, 5)) for b, a in [(1.10001, 1.10002), (1.23455, 1.23455), (0.000015, 0.000015)]]
     assert got == want
 
@@ -189,3 +192,26 @@ def test_screen_bounds_are_inclusive_and_missing_metric_fails(spark):
 def test_safe_divide(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, 2.0), (None, 2.0)], "n double, d double")
     assert [r[0] for r in df.select(safe_divide("n", "d")).collect()] == [0.0, 0.5, None]
+
+
+def test_approximate_quantiles_within_rank_tolerance(spark):
+    base = data_dir("sf0.01")
+    approx = ticks_jobs.approx_gap_quantiles_job(spark, base).toPandas().set_index("symbol")
+    book = K.align_bid_ask(spark.read.parquet(f"{base}/ticks.parquet"), keep_chunk=True)
+    gaps = I.book_gaps(book).toPandas()
+    for sym, g in gaps.groupby("symbol"):
+        v = np.sort(g["gap_us"].to_numpy())
+        n = len(v)
+        for p, col in [(0.01, "p01_us"), (0.25, "p25_us"), (0.5, "p50_us"), (0.75, "p75_us"), (0.99, "p99_us")]:
+            got = approx.loc[sym, col]
+            target = math.ceil(p * n)
+            ranks = np.nonzero(v == got)[0] + 1
+            assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * n, (sym, col)
+    med = execution_jobs.approx_median_latency_job(spark, base).toPandas()
+    rows = feeds.parse_feed(spark.read.parquet(f"{base}/feed_lines.parquet"), "ORDER_DIVERGENCE").toPandas()
+    rows = rows.dropna(subset=["instrument", "latency"])
+    for _, m in med.iterrows():
+        v = np.sort(rows.loc[rows["instrument"] == m["instrument"], "latency"].to_numpy())
+        assert len(v) == m["n"]
+        ranks = np.nonzero(v == m["median_latency"])[0] + 1
+        assert np.min(np.abs(ranks - math.ceil(len(v) / 2))) <= 0.01 * len(v) + 1
