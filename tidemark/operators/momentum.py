@@ -262,8 +262,12 @@ def volatility_pairs(curves: DataFrame, vol: DataFrame, keys: Sequence[str] = ()
     return curves.filter(F.col("ret") != 0).join(mv, on="ts", how="inner").select(*keys, "ts", "ret", "vol")
 
 
-def correlation(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pearson correlation per key; null below two pairs or for a constant side."""
+def correlation(pairs: DataFrame, keys: Sequence[str], grid: Sequence[tuple] | None = None) -> DataFrame:
+    """Pearson correlation per key; null below two pairs or for a constant side.
+
+    With ``grid`` (the key tuples of every run), runs without pairs get a row
+    with ``n_pairs`` 0 and a null correlation.
+    """
     g = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.covar_samp("ret", "vol").alias("cov"),
@@ -271,7 +275,17 @@ def correlation(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.stddev_samp("vol").alias("sv"),
     )
     corr = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("cov"), F.col("sr") * F.col("sv")))
-    return g.select(*keys, "n_pairs", corr.alias("correlation"))
+    out = g.select(*keys, "n_pairs", corr.alias("correlation"))
+    if grid is None:
+        return out
+    runs = pairs.sparkSession.createDataFrame(
+        [tuple(p) for p in grid], ", ".join(f"{k} {t}" for k, t in zip(keys, _types(pairs, keys))))
+    return runs.join(out, on=list(keys), how="left").select(
+        *keys, F.coalesce("n_pairs", F.lit(0).cast("bigint")).alias("n_pairs"), "correlation")
+
+
+def _types(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    return [df.schema[c].dataType.simpleString() for c in cols]
 
 
 def zscores(pairs: DataFrame) -> DataFrame:

@@ -54,10 +54,11 @@ def most_selected_job(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 
 def strategy_vs_volatility_job(spark: SparkSession, base: str) -> DataFrame:
     """Correlation of each monthly sweep backtest with benchmark volatility."""
-    sweep = M.top_n_sweep(_quotes(spark, base), ["M"])
+    sizes = list(range(10, 101, 5))
+    sweep = M.top_n_sweep(_quotes(spark, base), ["M"], sizes)
     vol = read_table(spark, base, "market_volatility")
     pairs = M.volatility_pairs(sweep, vol, keys=["timeframe", "n"])
-    return M.correlation(pairs, ["timeframe", "n"])
+    return M.correlation(pairs, ["timeframe", "n"], grid=[("M", n) for n in sizes])
 
 
 def zscore_job(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
