@@ -740,6 +740,155 @@ SELECT symbol, feed, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE blank):
 FROM y GROUP BY symbol, feed
 """
 
+
+# --------------------------------------------------------------------------
+# Momentum research
+# --------------------------------------------------------------------------
+
+_WEEKDAY_CLEAN = """
+clean AS (
+    SELECT symbol, ts,
+           CASE WHEN count(DISTINCT quote) = 1 AND NOT isnan(max(quote)) AND max(quote) > 0 THEN max(quote) END AS quote
+    FROM daily_quotes WHERE isodow(ts) <= 5 GROUP BY symbol, ts
+),
+good AS (SELECT symbol, ts, CAST(ts AS DATE) AS d, quote FROM clean WHERE quote IS NOT NULL)
+"""
+
+
+def _period_panel(timeframe: str, crop: bool = True) -> str:
+    """CTEs cal(period, pidx), qi(symbol, period, pidx, q) and r(symbol, pidx, r) for D, W or M."""
+    if timeframe == "D":
+        days = "SELECT DISTINCT CAST(ts AS DATE) AS period FROM clean"
+        if crop:
+            days += " WHERE CAST(ts AS DATE) BETWEEN (SELECT min(d) FROM good) AND (SELECT max(d) FROM good)"
+        per = "SELECT symbol, d AS period, ts, quote FROM good"
+        cal = f"SELECT period, row_number() OVER (ORDER BY period) - 1 AS pidx FROM ({days})"
+    elif timeframe == "W":
+        per = "SELECT symbol, d + CAST((5 - isodow(d) + 7) % 7 AS INTEGER) AS period, ts, quote FROM good"
+        cal = ("SELECT period, row_number() OVER (ORDER BY period) - 1 AS pidx FROM ("
+               "SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL 7 DAY)) AS DATE) AS period "
+               "FROM per)")
+    else:
+        per = "SELECT symbol, last_day(d) AS period, ts, quote FROM good"
+        cal = ("SELECT period, row_number() OVER (ORDER BY period) - 1 AS pidx FROM ("
+               "SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(period)), "
+               "date_trunc('month', max(period)), INTERVAL 1 MONTH)) AS DATE)) AS period FROM per)")
+    return f"""
+per AS ({per}),
+cal AS ({cal}),
+qi AS (SELECT q.symbol, q.period, cal.pidx, q.q FROM
+       (SELECT symbol, period, last(quote ORDER BY ts) AS q FROM per GROUP BY ALL) q JOIN cal USING (period)),
+r AS (SELECT a.symbol, a.pidx, ln(a.q) - ln(b.q) AS r FROM qi a JOIN qi b ON a.symbol = b.symbol AND b.pidx = a.pidx - 1)
+"""
+
+
+_SIGNALS = """
+sig AS (SELECT symbol, pidx + 1 AS pidx, r AS past FROM r WHERE r > 0 AND pidx + 1 IN (SELECT pidx FROM cal)),
+sigf AS (SELECT s.*, f.r AS future FROM sig s LEFT JOIN r f ON f.symbol = s.symbol AND f.pidx = s.pidx + 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY pidx ORDER BY past DESC, symbol ASC) AS rk,
+                  count(*) OVER (PARTITION BY pidx) AS nq FROM sigf)
+"""
+
+
+def _curve(sizes, cost: float, floor: bool, label: str = "") -> str:
+    ns = ", ".join(f"({n})" for n in sizes)
+    cum = "sum(ret) OVER (PARTITION BY n ORDER BY pidx ROWS UNBOUNDED PRECEDING)"
+    cum = f"greatest({cum}, -1.0)" if floor else cum
+    return f"""
+sizes AS (SELECT * FROM (VALUES {ns}) v(n)),
+picks AS (
+    SELECT s.n, k.pidx, sum(CASE WHEN k.future IS NULL THEN 0.0 ELSE (k.future - ln(1 + {cost})) / s.n END) AS ret
+    FROM ranked k JOIN sizes s ON k.rk <= s.n AND k.nq >= s.n GROUP BY s.n, k.pidx
+),
+curve AS (
+    SELECT {label} s.n::INTEGER AS n, c.pidx, c.period AS ts, coalesce(p.ret, 0.0) AS ret
+    FROM cal c CROSS JOIN sizes s LEFT JOIN picks p ON p.pidx = c.pidx AND p.n = s.n
+),
+curved AS (SELECT *, {cum} AS cum_ret FROM curve)
+"""
+
+
+def backtest_sql(timeframe: str, sizes, cost: float = 0.002, floor: bool = True) -> str:
+    """The momentum backtest over ``sizes`` at one timeframe: (timeframe, n, ts, ret, cum_ret)."""
+    return f"""
+WITH {_WEEKDAY_CLEAN}, {_period_panel(timeframe)}, {_SIGNALS}, {_curve(sizes, cost, floor)}
+SELECT '{timeframe}' AS timeframe, n, ts, ret, cum_ret FROM curved
+"""
+
+
+MOMENTUM_BACKTEST_SQL = f"SELECT ts, ret, cum_ret FROM ({backtest_sql('D', [50])})"
+
+TOP_N_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({backtest_sql(tf, range(10, 101, 5))})" for tf in ("D", "W", "M"))
+
+LOOKBACK_SWEEP_SQL = f"""
+WITH {_WEEKDAY_CLEAN}, {_period_panel("M")},
+ks AS (SELECT * FROM (VALUES (1), (3), (6), (12)) v(k)),
+fac AS (SELECT ks.k, a.symbol, a.pidx + 1 AS pidx, ln(a.q) - ln(b.q) AS past
+        FROM qi a CROSS JOIN ks JOIN qi b ON b.symbol = a.symbol AND b.pidx = a.pidx - ks.k),
+sig AS (SELECT * FROM fac WHERE past > 0 AND pidx IN (SELECT pidx FROM cal)),
+sigf AS (SELECT s.*, f.r AS future FROM sig s LEFT JOIN r f ON f.symbol = s.symbol AND f.pidx = s.pidx + 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k, pidx ORDER BY past DESC, symbol ASC) AS rk,
+                  count(*) OVER (PARTITION BY k, pidx) AS nq FROM sigf),
+sizes AS (SELECT * FROM (VALUES (10), (20), (50), (100)) v(n)),
+picks AS (SELECT k.k, s.n, k.pidx, sum(CASE WHEN k.future IS NULL THEN 0.0 ELSE k.future / s.n END) AS ret
+          FROM ranked k JOIN sizes s ON k.rk <= s.n AND k.nq >= s.n GROUP BY k.k, s.n, k.pidx),
+curve AS (SELECT ks.k, s.n, c.pidx, c.period AS ts, coalesce(p.ret, 0.0) AS ret
+          FROM cal c CROSS JOIN ks CROSS JOIN sizes s
+          LEFT JOIN picks p ON p.pidx = c.pidx AND p.k = ks.k AND p.n = s.n)
+SELECT k::INTEGER AS lookback, n::INTEGER AS n, ts, ret,
+       sum(ret) OVER (PARTITION BY k, n ORDER BY pidx ROWS UNBOUNDED PRECEDING) AS cum_ret
+FROM curve
+"""
+
+_MONTHLY_VOL = """
+vol AS (SELECT last_day(day) AS ts, last(vol_portfolio ORDER BY day) AS vol FROM market_volatility
+        WHERE isodow(day) <= 5 AND vol_portfolio IS NOT NULL AND NOT isnan(vol_portfolio) GROUP BY 1)
+"""
+
+STRATEGY_VS_VOLATILITY_SQL = f"""
+WITH {_WEEKDAY_CLEAN}, {_period_panel("M")}, {_SIGNALS}, {_curve(range(10, 101, 5), 0.002, True)},
+{_MONTHLY_VOL},
+pairs AS (SELECT c.n, c.ret, v.vol FROM curved c JOIN vol v USING (ts) WHERE c.ret <> 0)
+SELECT 'M' AS timeframe, s.n::INTEGER AS n, count(p.ret)::BIGINT AS n_pairs,
+       CASE WHEN count(p.ret) >= 2 AND stddev_samp(p.ret) > 0 AND stddev_samp(p.vol) > 0 THEN corr(p.ret, p.vol) END
+           AS correlation
+FROM sizes s LEFT JOIN pairs p USING (n) GROUP BY s.n
+"""
+
+ZSCORE_SQL = f"""
+WITH {_WEEKDAY_CLEAN}, {_period_panel("M")}, {_SIGNALS}, {_curve([50], 0.002, True)},
+{_MONTHLY_VOL},
+pairs AS (SELECT c.ts, c.ret, v.vol FROM curved c JOIN vol v USING (ts) WHERE c.ret <> 0)
+SELECT ts, ret, vol,
+       CASE WHEN stddev_pop(ret) OVER () <> 0 THEN (ret - avg(ret) OVER ()) / stddev_pop(ret) OVER () END AS z_ret,
+       CASE WHEN stddev_pop(vol) OVER () <> 0 THEN (vol - avg(vol) OVER ()) / stddev_pop(vol) OVER () END AS z_vol
+FROM pairs
+"""
+
+_DAILY_PICKS = f"""
+WITH {_WEEKDAY_CLEAN}, {_period_panel("D", crop=False)}, {_SIGNALS},
+chosen AS (SELECT k.*, c.period FROM ranked k JOIN cal c USING (pidx) WHERE k.nq >= 20 AND k.rk <= 20)
+"""
+
+TOP_N_SIGNALS_SQL = f"{_DAILY_PICKS} SELECT period AS ts, symbol, rk::INTEGER AS rank, past FROM chosen"
+
+POSITION_RETURNS_SQL = f"""{_DAILY_PICKS}
+SELECT period AS ts, symbol, future,
+       CASE WHEN future IS NULL THEN 0.0 ELSE (future - ln(1 + 0.002)) / 20 END AS position_return
+FROM chosen
+"""
+
+LATEST_PICKS_SQL = f"""{_DAILY_PICKS}
+SELECT period AS ts, symbol, rk::INTEGER AS rank FROM chosen WHERE pidx = (SELECT max(pidx) FROM cal)
+"""
+
+MOST_SELECTED_SQL = f"""{_DAILY_PICKS},
+counts AS (SELECT symbol, count(*)::BIGINT AS times_picked FROM chosen GROUP BY symbol)
+SELECT row_number() OVER (ORDER BY times_picked DESC, symbol ASC)::INTEGER AS place, symbol, times_picked
+FROM counts ORDER BY times_picked DESC, symbol ASC LIMIT 20
+"""
+
 # Reference SQL per job name.
 BY_QUERY: dict[str, str] = {
     "align_bid_ask": ALIGNED_BOOK_SQL,
@@ -808,4 +957,13 @@ BY_QUERY: dict[str, str] = {
     "bar_store_restart": BUILD_BAR_STORE_SQL,
     "land_tick_hours": LAND_TICK_HOURS_SQL,
     "scan_analytics": SCAN_ANALYTICS_SQL,
+    "momentum_backtest": MOMENTUM_BACKTEST_SQL,
+    "top_n_sweep": TOP_N_SWEEP_SQL,
+    "lookback_sweep": LOOKBACK_SWEEP_SQL,
+    "strategy_vs_volatility": STRATEGY_VS_VOLATILITY_SQL,
+    "zscore": ZSCORE_SQL,
+    "top_n_signals": TOP_N_SIGNALS_SQL,
+    "position_returns": POSITION_RETURNS_SQL,
+    "latest_picks": LATEST_PICKS_SQL,
+    "most_selected": MOST_SELECTED_SQL,
 }
