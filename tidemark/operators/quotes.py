@@ -1,7 +1,7 @@
 """Daily quote panels in long form: cleaning, calendars, alignment and returns.
 
-The research panel of the reference workflow is a wide frame with one column
-per product.  Here it stays long, keyed by ``(symbol, ts)``.  Shifts follow
+A research panel is often held as a wide frame with one column per product.
+Here it stays long, keyed by ``(symbol, ts)``.  Shifts follow
 the *panel* calendar, not the product's own rows: a return at day t compares
 with the calendar day before t, which may be a hole.  So every return is
 computed on a grid that spans each product's life on the calendar.
