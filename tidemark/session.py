@@ -12,23 +12,28 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_DIRS: dict[int, str] = {}
+_LOCAL_DIRS: dict[str, str] = {}
 
 
-def builder(app: str = "tidemark", master: str | None = None, partitions: int = 8):
-    """A session builder with the settings the operators expect."""
+def builder(app: str = "tidemark", master: str | None = None, partitions: int | None = None):
+    """A session builder with the settings the operators expect.
+
+    The number of shuffle partitions stays as the cluster sets it unless ``partitions`` is given.
+    """
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    if partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(partitions))
     return (
         b.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
 
@@ -54,14 +59,31 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        key = id(spark.sparkContext)
+        key = spark.sparkContext.applicationId
         if key not in _LOCAL_DIRS:
             _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="tidemark-")
-            spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[key])
         base = _LOCAL_DIRS[key]
     return base.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so its lineage is cut for good."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint()
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below the shared one, and read again.
+
+    Like :func:`checkpoint`, for tables large enough to profit from compression and column pruning.
+    """
+    path = new_store_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_store_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder, unique to this run."""
     path = f"{shared_dir(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
@@ -70,7 +92,7 @@ def new_store_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -84,7 +106,7 @@ def ship_package(spark: SparkSession) -> None:
     import tidemark
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(tidemark.__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="tidemark-py-"), "tidemark.zip")
@@ -95,4 +117,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.join("tidemark", os.path.relpath(full, root)))
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
