@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.expressions import constants, let, words
 from tidemark.session import stage
 from tidemark.sources.tables import read_table
 
@@ -19,27 +20,23 @@ RADIUS = 18
 BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: Shingles of items that are broadcast at a time (some 100 MB); more items are searched in several blocks.
 BROADCAST_SHINGLES = 2_000_000
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-
-
-def words(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE), "")
 
 
 def shingles(words: Column) -> Column:
     """Hashes of all runs of :data:`SHINGLE` words, in order; none for shorter texts."""
-    hashed = F.transform(F.sequence(F.lit(1), F.size(words) - (SHINGLE - 1)),
-                         lambda i: F.xxhash64(*(F.element_at(words, i + k) for k in range(SHINGLE))))
-    return F.when(F.size(words) >= SHINGLE, hashed).otherwise(F.array().cast("array<bigint>"))
+    def hashed(w: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(1), F.size(w) - (SHINGLE - 1)),
+                           lambda i: F.xxhash64(*(F.element_at(w, i + k) for k in range(SHINGLE))))
+        return F.when(F.size(w) >= SHINGLE, runs).otherwise(F.array().cast("array<bigint>"))
+
+    return let(words, hashed)
 
 
 def fingerprint(hashes: Column) -> Column:
     """64-bit SimHash; a shingle weighs as much as it has repetitions."""
-    votes = lambda b: F.aggregate(hashes, F.lit(0), lambda a, h: a + F.when(h.bitwiseAND(F.lit(1 << b if b < 63 else -(1 << 63))) != 0, 1).otherwise(-1))
-    bits = F.lit(0).cast("long")
-    for b in range(64):
-        bits = bits.bitwiseOR(F.when(votes(b) > 0, F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long")))
-    return bits
+    votes = lambda mask: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.when(h.bitwiseAND(mask) != 0, 1).otherwise(-1))
+    masks = constants([*(1 << b for b in range(63)), -(1 << 63)])
+    return F.aggregate(masks, F.lit(0).cast("long"), lambda bits, m: bits.bitwiseOR(F.when(votes(m) > 0, m).otherwise(F.lit(0))))
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -76,12 +73,13 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def probes(value: Column, near: int = 0) -> Column:
     """Block number and value of each block of a fingerprint, and of all values within ``near`` bits of it."""
-    out = []
-    for k, (first, width) in enumerate(BLOCKS):
+    def block(k: int, first: int, width: int) -> Column:
         own = F.shiftrightunsigned(value, first).bitwiseAND(F.lit((1 << width) - 1))
         flips = [sum(1 << b for b in bits) for n in range(near + 1) for bits in combinations(range(width), n)]
-        out.append(F.transform(F.array(*map(F.lit, flips)), lambda f, own=own, k=k: F.struct(F.lit(k).alias("block"), own.bitwiseXOR(f.cast("long")).alias("bits"))))
-    return F.concat(*out)
+        return F.transform(constants(flips), lambda f: F.struct(
+            F.lit(k).alias("block"), own.bitwiseXOR(f).alias("bits")))
+
+    return F.concat(*(block(k, first, width) for k, (first, width) in enumerate(BLOCKS)))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -94,10 +92,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = SIMILARI
     keyed = docs.select("doc_id", "text", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_key")).alias("d")
     per_doc = windows.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")).alias("w")
     texts = (keyed.join(per_doc, F.expr("d.doc_id <=> w.doc_id AND d.text_key = w.text_key"))
-             .select("d.doc_id", "windows", words(F.col("d.text")).alias("words")))
-    cut = (texts.select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
+             .select("d.doc_id", "windows", "d.text"))
+    cut = (texts.select("doc_id", F.explode(let(words(F.col("text")), lambda all_words: F.transform("windows", lambda w: F.struct(
         w["start"].alias("start"), w["n_words"].alias("n_words"),
-        F.slice("words", w["start"] + 1, w["n_words"]).alias("words")))).alias("w"))
+        F.slice(all_words, w["start"] + 1, w["n_words"]).alias("words"))))).alias("w"))
         .select("doc_id", "w.start", "w.n_words", shingles(F.col("w.words")).alias("hashes")))
     prints = stage(cut, "window_shingles").withColumn("print", fingerprint(F.col("hashes")))
     prints = stage(prints, "window_prints")

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.expressions import constants, let
 from tidemark.sources.tables import read_table
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""
@@ -23,28 +24,25 @@ VALUE_CHARS = 6
 #: Log-likelihood ratio (natural) from which a string counts as random: secrets are far rarer than identifiers.
 RANDOM_SCORE = 15.0
 #: Documents whose words teach the model ordinary identifiers, and random strings that teach it the other side.
-SAMPLE_DOCS, SAMPLE_STRINGS = 2_000, 5_000
+SAMPLE_DOCS, SAMPLE_STRINGS = 500, 5_000
 MASK = "[SECRET]"
 #: Matches whose lengths are summed together when offsets are found.
 BLOCK = 256
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, x: a + x)
 
 
 def running_sums(steps: Column) -> Column:
     """Sums of the array up to each of its elements; the array isn't empty."""
-    sums = F.transform(F.sequence(F.lit(0), ((F.size(steps) - 1) / BLOCK).cast("int")),
-                       lambda k: _sum(F.slice(steps, k * BLOCK + 1, F.lit(BLOCK))))
-    return let(F.struct(steps.alias("steps"), sums.alias("sums")), lambda x: F.transform(x["steps"], lambda _, i: (
-        _sum(F.slice(x["sums"], F.lit(1), (i / BLOCK).cast("int")))
-        + _sum(F.slice(x["steps"], (i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK + 1)))))
+    def summed(steps: Column) -> Column:
+        blocks = F.sequence(F.lit(0), ((F.size(steps) - 1) / BLOCK).cast("int"))
+        return let(F.transform(blocks, lambda k: _sum(F.slice(steps, k * BLOCK + 1, F.lit(BLOCK)))), lambda sums: F.transform(
+            steps, lambda _, i: _sum(F.slice(sums, F.lit(1), (i / BLOCK).cast("int")))
+            + _sum(F.slice(steps, (i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK + 1))))
+
+    return let(steps, summed)
 
 
 def _found(text: Column, pattern: str, value_group: int) -> Column:
@@ -62,7 +60,7 @@ def spans(text: Column, kind: str, order: int, pattern: str, keep: Callable[[Col
             (m["end"] - F.length(m["found"])).alias("start"), F.lit(order).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind")))
 
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    return F.when(text.rlike(pattern), let(let(_found(text, pattern, value_group), lambda x: x), located)).otherwise(none)
+    return F.when(text.rlike(pattern), let(_found(text, pattern, value_group), located)).otherwise(none)
 
 
 def random_strings(spark: SparkSession, n: int = SAMPLE_STRINGS) -> DataFrame:
@@ -99,7 +97,7 @@ def train(random: DataFrame, ordinary: DataFrame) -> list[float]:
 
 def randomness(token: Column, ratios: list[float]) -> Column:
     """Log-likelihood ratio of random string to identifier; strings of :data:`ALPHABET` only."""
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
+    table = constants((round(x, 4) for x in ratios), "double")
     at = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1)))
     return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
                        lambda a, i: a + F.element_at(table, ((at(i) - 1) * len(ALPHABET) + at(i + 1)).cast("int")))

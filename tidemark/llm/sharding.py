@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.expressions import constants
 from tidemark.session import stage
 from tidemark.sources.tables import read_table
 
@@ -44,7 +45,7 @@ def range_of(key: F.Column, cuts: list[int]) -> F.Column:
     if not cuts:
         return F.lit(0)
     bits = len(cuts).bit_length()
-    padded = F.split(F.lit(",".join(map(str, cuts + [2**63 - 1] * (2**bits - 1 - len(cuts))))), ",").cast("array<bigint>")
+    padded = constants(cuts + [2**63 - 1] * (2**bits - 1 - len(cuts)))
     steps = F.array(*(F.lit(2**b) for b in reversed(range(bits))))
     found = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.element_at(padded, at + step) <= key, step).otherwise(0))
     return F.least(found, F.lit(len(cuts)))
