@@ -213,7 +213,7 @@ def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Mod
         word, counts, kinds = summed(read("word", np.uint64), read("times", np.int64), read("kinds", np.int64))
         small = lambda a: a.astype(np.min_scalar_type(int(a.max(initial=1))))
         path = _write(folder, f"words-{key[0].as_py():05d}", [word, small(counts), small(kinds)])
-        return pa.table({"bucket": [key[0].as_py()], "path": [path], "tally": [[*tally(kinds), int((kinds > 2).sum()), len(word), int(counts.sum())]]})
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "path": [path], "tally": [[*tally(kinds), int((kinds > 2).sum()), len(word), int(counts.sum())]]})
 
     counted = checkpoint(texts.mapInArrow(count, "bucket int, first binary, second binary, times binary")
                          .groupBy("bucket").applyInArrow(pairs, "bucket int, word binary, times binary, kinds binary, path string, source int, tally array<long>"))
