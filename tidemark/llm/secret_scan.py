@@ -6,6 +6,7 @@ Everything is a column expression, so a scan needs no shuffle and each text is r
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ VALUE_CHARS = 6
 RANDOM_SCORE = 15.0
 #: Documents whose words teach the model ordinary identifiers, and random strings that teach it the other side.
 SAMPLE_DOCS, SAMPLE_STRINGS = 500, 5_000
+#: Least part that a character has in either model, and pairs that its part counts as in each row.
+RARE_CHARACTER, PRIOR_PAIRS = 0.004, 5
 MASK = "[SECRET]"
 #: Matches whose lengths are summed together when offsets are found.
 BLOCK = 256
@@ -88,9 +91,15 @@ def train(random: DataFrame, ordinary: DataFrame) -> list[float]:
         F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))).alias("pair"))
     counts = {(r["label"], r["pair"]): r["count"] for r in pairs.groupBy("label", "pair").count().collect()}
 
+    size, rows, ends = Counter(), Counter(), Counter()
+    for (label, pair), n in counts.items():
+        size[label] += n
+        rows[label, pair[0]] += n
+        ends[label, pair[1]] += n
+
     def log_chance(label: int, a: str, b: str) -> float:
-        row = sum(counts.get((label, a + c), 0) for c in ALPHABET)
-        return math.log((counts.get((label, a + b), 0) + 0.5) / (row + 0.5 * len(ALPHABET)))
+        alone = (ends[label, b] / max(size[label], 1) + RARE_CHARACTER) / (1 + RARE_CHARACTER * len(ALPHABET))
+        return math.log((counts.get((label, a + b), 0) + PRIOR_PAIRS * alone) / (rows[label, a] + PRIOR_PAIRS))
 
     return [log_chance(1, a, b) - log_chance(0, a, b) for a in ALPHABET for b in ALPHABET]
 
