@@ -217,7 +217,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
         .withColumn("part", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int")), "members")
     bodies = _keyed(docs).toDF("text", "body", "text_key")
-    compared = stage(exact_links(bodies.join(members, ["text", "text_key"]), similarity), "compared")
+    compared = stage(exact_links(bodies.join(members.hint("merge"), ["text", "text_key"]), similarity), "compared")
     classes = components(compared.select(F.col("text").alias("a"), F.col("root").alias("b")))
     linked = compared.groupBy("text").agg(F.sum("n_links").alias("n_links"), F.sum("n_linked").alias("n_linked"))
     known = texts.join(linked, "text", "left").join(classes.withColumnRenamed("node", "text"), "text", "left").select(
