@@ -70,12 +70,18 @@ def coerce_numeric(c: str | Column, strict: bool = False, to: str = "double") ->
     return col(c).cast(to) if strict else col(c).try_cast(to)
 
 
+#: Seconds since 1970 of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def from_epoch_ms(c: str | Column) -> Column:
-    return F.timestamp_millis(col(c))
+    """Timestamp of epoch milliseconds; null outside the years 1 to 9999, which would end the job."""
+    return F.when(col(c).between(1000 * FIRST_SECOND, 1000 * LAST_SECOND), F.timestamp_millis(col(c)))
 
 
 def from_epoch_s(c: str | Column) -> Column:
-    return F.timestamp_seconds(col(c))
+    """As :func:`from_epoch_ms`, for seconds."""
+    return F.when(col(c).between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(col(c)))
 
 
 def to_epoch_ms(c: str | Column) -> Column:

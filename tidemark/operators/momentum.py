@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import calendars as cal
 from tidemark.operators import quotes as Q
+from tidemark.session import checkpoint
 
 TIMEFRAMES = ("D", "W", "M")
 
@@ -84,14 +85,14 @@ def period_panel(quotes: DataFrame, timeframe: str = "D", crop: bool = True) ->
     # symbol and period) and every later step reads it several times, so it is
     # written once to the checkpoint folder instead of being recomputed from
     # the raw quotes in each branch of the plan.
-    calendar = calendar.checkpoint()
-    q = q.checkpoint()
+    calendar = checkpoint(calendar)
+    q = checkpoint(q)
     w = Window.partitionBy("symbol").orderBy("pidx")
     prev_q, prev_i = F.lag("q").over(w), F.lag("pidx").over(w)
-    r = q.select(
+    r = checkpoint(q.select(
         "symbol", "pidx",
         F.when(prev_i == F.col("pidx") - 1, F.log("q") - F.log(prev_q)).alias("r"),
-    ).filter(F.col("r").isNotNull()).checkpoint()
+    ).filter(F.col("r").isNotNull()))
     return PeriodPanel(calendar=calendar, quotes=q, returns=r)
 
 
