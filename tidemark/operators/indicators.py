@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -227,6 +228,36 @@ def custom_indicator(s: DataFrame, fn: Callable[[pd.Series], pd.Series], name: s
     return s.groupBy("symbol").applyInPandas(run, f"symbol string, ts timestamp, {name} double")
 
 
+def deepest_fall(values: Sequence[float]) -> float:
+    """Largest loss from an earlier high, as a part of that high; 0 for values that never fall."""
+    x = np.asarray(values)
+    return float((1 - x / np.maximum.accumulate(x)).max())
+
+
+def trailing_values(s: DataFrame, fn: Callable[[list[float]], float | None] = deepest_fall, window: int = 100) -> DataFrame:
+    """``fn`` (numbers in time order -> one number) over each symbol's last ``window`` rows and over its whole series.
+
+    ``window_value`` is null on the first ``window - 1`` rows; ``series_value`` is the same on all rows of a symbol.
+    A result of None or NaN is null.  A daily series is bounded by the calendar, so a task holds one at a time.
+    """
+    if window < 1:
+        raise ValueError("the window must have one row at least")
+
+    def number(values: list[float]) -> float | None:
+        value = fn(values)
+        return None if value is None or np.isnan(value) else float(value)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("ts")
+        x = table.column("c").to_pylist()
+        trailing = [number(x[i + 1 - window:i + 1]) if i + 1 >= window else None for i in range(len(x))]
+        return pa.table({"symbol": table.column("symbol"), "ts": table.column("ts"), "window_value": pa.array(trailing, pa.float64()),
+                         "series_value": pa.array([number(x)] * len(x), pa.float64())})
+
+    ship_package(s.sparkSession)
+    return s.groupBy("symbol").applyInArrow(run, "symbol string, ts timestamp, window_value double, series_value double")
+
+
 INDICATORS: dict[str, Callable[..., DataFrame]] = {
     "ma": moving_averages,
     "roc": rate_of_change,

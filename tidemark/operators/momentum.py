@@ -263,6 +263,19 @@ def volatility_pairs(curves: DataFrame, vol: DataFrame, keys: Sequence[str] = ()
     return curves.filter(F.col("ret") != 0).join(mv, on="ts", how="inner").select(*keys, "ts", "ret", "vol")
 
 
+def align_with_volatility(curves: DataFrame, vol: DataFrame) -> DataFrame:
+    """Non-zero returns of ``curves`` (timeframe, ts, ret) beside the last benchmark volatility of the same period.
+
+    Volatility is resampled as the quotes are: weekdays (D), weeks ending on Friday (W) and month ends (M).
+    """
+    known = vol.filter(cal.is_weekday("day") & F.col("vol_portfolio").isNotNull() & ~F.isnan("vol_portfolio"))
+    ends = {"D": F.to_date("day"), "W": cal.week_ending_friday("day"), "M": cal.month_end("day")}
+    periods = F.explode(F.array(*(F.struct(F.lit(k).alias("timeframe"), v.alias("ts")) for k, v in ends.items())))
+    resampled = (known.select("day", "vol_portfolio", periods.alias("p")).groupBy("p.timeframe", "p.ts")
+                 .agg(F.max_by("vol_portfolio", "day").alias("vol")))
+    return curves.filter("ret != 0").join(resampled, ["timeframe", "ts"]).select("timeframe", "ts", "ret", "vol")
+
+
 def correlation(pairs: DataFrame, keys: Sequence[str], grid: Sequence[tuple] | None = None) -> DataFrame:
     """Pearson correlation per key; null below two pairs or for a constant side.
 

@@ -14,7 +14,7 @@ is the only table ordered without a partition key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -386,3 +386,25 @@ def quote_candles(quotes: DataFrame) -> DataFrame:
         F.max_by("quote", "ts").alias("close"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+#: Candle widths in minutes.
+INTRADAY = {"1m": 1, "5m": 5, "15m": 15, "30m": 30, "1h": 60, "4h": 240, "1d": 1440}
+
+
+def intraday_candles(messages: DataFrame, widths: Mapping[str, int] = INTRADAY) -> DataFrame:
+    """Candles of live quotes (msg_id, symbol, quote, ts), aligned to midnight UTC and labelled by their start.
+
+    Null, NaN, infinite and non-positive quotes are skipped; of several messages for one symbol and time the first
+    to arrive counts.  Quotes are gathered by minute, and all candles are made of those minutes.
+    """
+    good = messages.filter((F.col("quote") > 0) & (F.col("quote") < float("inf")))
+    once = good.groupBy("symbol", "ts").agg(F.min_by("quote", "msg_id").alias("quote"))
+    minutes = once.groupBy("symbol", cal.bucket_start("ts", 60_000_000).alias("minute")).agg(
+        F.min_by("quote", "ts").alias("open"), F.max("quote").alias("high"), F.min("quote").alias("low"),
+        F.max_by("quote", "ts").alias("close"), F.count(F.lit(1)).alias("n"))
+    starts = F.array(*(F.struct(F.lit(w).alias("resolution"), cal.bucket_start("minute", 60_000_000 * k).alias("ts"))
+                       for w, k in widths.items()))
+    return minutes.withColumn("c", F.explode(starts)).groupBy("symbol", "c.resolution", "c.ts").agg(
+        F.min_by("open", "minute").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "minute").alias("close"), F.sum("n").alias("n"))

@@ -155,3 +155,8 @@ def indicator_chain_job(spark: SparkSession, base: str) -> DataFrame:
     """Daily quotes with 20-day averages and bands, 10-row rate of change and recursive indicators beside them."""
     s = ind.series(_quotes(spark, base))
     return ind.indicator_chain(s, [("ma", {}), ("roc", {}), ("recursive", {})])
+
+
+def custom_indicator_job(spark: SparkSession, base: str, fn=ind.deepest_fall, window: int = 100) -> DataFrame:
+    """A function of the user's over each product's whole quote series and over every trailing window of it."""
+    return ind.trailing_values(ind.series(_quotes(spark, base)), fn, window)

@@ -890,7 +890,22 @@ FROM counts ORDER BY times_picked DESC, symbol ASC LIMIT 20
 """
 
 # Reference SQL per job name.
+INTRADAY_CANDLES_SQL = """
+WITH parsed AS (
+    SELECT msg_id, json_extract_string(j, '$.productName') AS symbol, TRY_CAST(json_extract(j, '$.quote') AS DOUBLE) AS quote,
+           TRY_CAST(json_extract(j, '$.timestamp') AS BIGINT) AS ms
+    FROM (SELECT msg_id, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM quote_feed)
+),
+once AS (SELECT symbol, ms, arg_min(quote, msg_id) AS quote FROM parsed
+         WHERE quote > 0 AND symbol IS NOT NULL AND ms IS NOT NULL GROUP BY symbol, ms),
+widths AS (SELECT * FROM (VALUES ('1m', 1), ('5m', 5), ('15m', 15), ('30m', 30), ('1h', 60), ('4h', 240), ('1d', 1440)) AS w(resolution, minutes))
+SELECT symbol, resolution, make_timestamp(CAST(ms // (60000 * minutes) * 60000000 * minutes AS BIGINT)) AS ts,
+       arg_min(quote, ms) AS open, max(quote) AS high, min(quote) AS low, arg_max(quote, ms) AS close, count(*) AS n
+FROM once, widths GROUP BY ALL
+"""
+
 BY_QUERY: dict[str, str] = {
+    "intraday_candles": INTRADAY_CANDLES_SQL,
     "align_bid_ask": ALIGNED_BOOK_SQL,
     "ohlc_bars": OHLC_BARS_SQL,
     "hourly_spread": HOURLY_SPREAD_SQL,

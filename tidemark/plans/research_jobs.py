@@ -61,6 +61,12 @@ def strategy_vs_volatility_job(spark: SparkSession, base: str) -> DataFrame:
     return M.correlation(pairs, ["timeframe", "n"], grid=[("M", n) for n in sizes])
 
 
+def align_with_volatility_job(spark: SparkSession, base: str, n: int = 10, cost: float = 0.002) -> DataFrame:
+    """Daily, weekly and monthly momentum returns beside benchmark volatility resampled the same way."""
+    curves = M.top_n_sweep(_quotes(spark, base), sizes=[n], cost=cost)
+    return M.align_with_volatility(curves, read_table(spark, base, "market_volatility"))
+
+
 def zscore_job(spark: SparkSession, base: str, n: int = 50) -> DataFrame:
     """Monthly momentum returns and market volatility standardised over their shared months."""
     curve = M.backtest(_quotes(spark, base), "M", n)
