@@ -167,6 +167,14 @@ def test_benchmark_passages_are_found(spark, docs):
     assert decontamination.benchmark_matches(docs, items).count() == 0
 
 
+def test_benchmark_passages_are_found_in_any_letter_case(spark):
+    item = prose(998, 40)
+    rows = [(1, " ".join(prose(1, 60) + [w.upper() for w in item])), (2, " ".join(item)), (3, " ".join(prose(2, 90)))]
+    items = spark.createDataFrame([(5, " ".join(w.capitalize() for w in item))], "item_id long, text string")
+    found = decontamination.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r["doc_id"], r["start"], r["similarity"]) for r in found} == {(1, 60, 1.0), (2, 0, 1.0)}
+
+
 def test_line_rules_keep_ordinary_texts(spark, docs):
     shared = "please accept all cookies of this site before you read on"
     rows = [(i, f"{shared}\n" + " ".join(prose(i, 80)), "a", None) for i in range(40)] + [(50, f"{shared} \n" * 6 + "end", "a", None)]

@@ -22,6 +22,11 @@ BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 BROADCAST_SHINGLES = 2_000_000
 
 
+def folded_words(text: Column) -> Column:
+    """Words in lower case, so that a passage is found in whatever letter case it was copied."""
+    return words(F.lower(text))
+
+
 def shingles(words: Column) -> Column:
     """Hashes of all runs of :data:`SHINGLE` words, in order; none for shorter texts."""
     def hashed(w: Column) -> Column:
@@ -48,7 +53,7 @@ def similarity(a: Column, b: Column) -> Column:
 
 def benchmark_items(items: DataFrame) -> DataFrame:
     """``item_id``, ``n_words``, ``hashes`` and ``print`` of the items that have a shingle."""
-    split = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE)
+    split = items.select("item_id", folded_words(F.col("text")).alias("words")).filter(F.size("words") >= SHINGLE)
     hashed = split.select("item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("hashes"))
     return hashed.dropDuplicates(["item_id", "hashes"]).withColumn("print", fingerprint(F.col("hashes")))
 
@@ -59,7 +64,7 @@ def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``text_key``, ``start`` (word) and ``n_words``.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    placed = (docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(shingles(words(F.col("text")))).alias("at", "shingle")))
+    placed = (docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.posexplode(shingles(folded_words(F.col("text")))).alias("at", "shingle")))
     seeds = items.select("n_words", F.posexplode("hashes").alias("item_at", "shingle")).distinct()
     blocks = -(-seeds.count() // BROADCAST_SHINGLES)
     found = None
@@ -85,7 +90,8 @@ def probes(value: Column, near: int = 0) -> Column:
 def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``item_id``, ``start`` (word), ``n_words`` and ``similarity`` of the best window for each pair.
 
-    Null texts, texts and items with fewer than five words, and null items match nothing.  Extra columns are ignored.
+    Letter case does not count.  Null texts, texts and items with fewer than five words, and null items match nothing.
+    Extra columns are ignored.
     """
     known = stage(benchmark_items(items), "benchmark_items")
     windows = stage(item_windows(docs, known), "benchmark_windows")
@@ -93,7 +99,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, least: float = SIMILARI
     per_doc = windows.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")).alias("w")
     texts = (keyed.join(per_doc, F.expr("d.doc_id <=> w.doc_id AND d.text_key = w.text_key"))
              .select("d.doc_id", "windows", "d.text"))
-    cut = (texts.select("doc_id", F.explode(let(words(F.col("text")), lambda all_words: F.transform("windows", lambda w: F.struct(
+    cut = (texts.select("doc_id", F.explode(let(folded_words(F.col("text")), lambda all_words: F.transform("windows", lambda w: F.struct(
         w["start"].alias("start"), w["n_words"].alias("n_words"),
         F.slice(all_words, w["start"] + 1, w["n_words"]).alias("words"))))).alias("w"))
         .select("doc_id", "w.start", "w.n_words", shingles(F.col("w.words")).alias("hashes")))
