@@ -198,10 +198,20 @@ def test_language_model_probabilities_sum_to_one(spark, scratch, docs):
     hashes = language_model.WordHashes()
     after = np.array([hashes[w.encode()] for w in [*words, "new"]] + [language_model.END], np.uint64)
     for before in (hashes[b"a"], hashes[b"d"]):
-        assert 10 ** model.log_chances(after, np.full(6, before, np.uint64))[1] @ np.ones(6) == pytest.approx(1)
+        for earlier in (hashes[b"b"], hashes[b"new"], language_model.START):
+            chances = model.log_chances(after, np.full(6, before, np.uint64), np.full(6, earlier, np.uint64))[1]
+            assert 10 ** chances @ np.ones(6) == pytest.approx(1)
     assert language_model.score(docs, model).count() == docs.count()
 
 
+def test_language_model_heeds_the_word_before_the_last(spark, scratch):
+    rows = [(i, text) for i, text in enumerate(["red box opens", "blue box closes"] * 5)]
+    model = language_model.train(spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    ask = [(1, "red box opens"), (2, "red box closes")]
+    got = {r["doc_id"]: r["score"] for r in language_model.score(spark.createDataFrame(ask, "doc_id long, text string"), model).collect()}
+    assert got[1] > got[2] + 0.5
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark, docs):
     good = [(i, " ".join(prose(i, 100)), "a", None) for i in range(0, 300, 2)]
     junk = [(i, " ".join([prose(i, 1)[0]] * 100), "a", None) for i in range(1, 300, 2)]

@@ -1,4 +1,7 @@
-"""Interpolated modified Kneser-Ney scores of whole texts, from pairs of words counted in Spark.
+"""Interpolated modified Kneser-Ney scores of whole texts, from runs of three words counted in Spark.
+
+Runs of three count as often as they occur; pairs and single words, to which the model falls back, count by the
+number of distinct words before them.
 
 The counts are stored as sorted arrays of hashes, one file for each range of first words, in the shared folder.
 Tasks map those files into memory, so that a model may be larger than the memory of a machine.
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import text_chunks, utf8
 from tidemark.llm.shingle_sets import WordHashes, mixed
-from tidemark.session import checkpoint, new_store_dir, ship_package
+from tidemark.session import checkpoint, new_store_dir, ship_package, stage
 from tidemark.sources.tables import read_table
 
 #: Stand for the beginning and the end of a text; the end counts as a token.
@@ -34,8 +37,8 @@ def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * _STEP + second)
 
 
-def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, that of the token before it, and its text's number; A-Z count as lower case."""
+def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's hash, those of the token before it and the one before that, and its text's number; A-Z count as lower case."""
     if len(hashes) > KNOWN_WORDS:
         hashes.clear()
     split = [t.lower().split() for t in texts]
@@ -44,9 +47,12 @@ def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     inner = np.ones(len(word), bool)
     inner[last] = False
     word[inner] = np.fromiter((hashes[w] for words in split for w in words), np.uint64, len(word) - len(split))
+    starts = np.r_[0, last[:-1] + 1]
     before = np.r_[START, word[:-1]]
-    before[np.r_[0, last[:-1] + 1]] = START
-    return word, before, np.repeat(np.arange(len(texts)), sizes)
+    before[starts] = START
+    earlier = np.r_[START, before[:-1]]
+    earlier[starts] = START
+    return word, before, earlier, np.repeat(np.arange(len(texts)), sizes)
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -57,6 +63,23 @@ def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[lead], *(np.add.reduceat(v[order].astype(np.int64), lead) if len(keys) else v for v in values)
 
 
+def merged(columns: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct rows of ``columns`` in the order of the first and last one, and the sums of their values.
+
+    Columns between those two follow from the first.
+    """
+    order = np.lexsort((columns[-1], columns[0]))
+    columns = [c[order] for c in columns]
+    first, last = columns[0], columns[-1]
+    lead = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])])
+    return *(c[lead] for c in columns), *(np.add.reduceat(v[order].astype(np.int64), lead) for v in values)
+
+
+def small(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the narrowest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=1))))
+
+
 def tally(counts: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3 and 4."""
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
@@ -83,6 +106,16 @@ def _write(folder: str, name: str, arrays: list[np.ndarray]) -> str:
     return f"{folder}/{name}"
 
 
+def _write_followers(folder: str, name: str, context: np.ndarray, word: np.ndarray, times: np.ndarray) -> str:
+    """A file of how often each word follows each context, and of the totals of each context."""
+    contexts, totals, *spread = summed(context, times, times == 1, times == 2, times > 2)
+    code = pair_codes(context, word)
+    order = np.argsort(code)
+    code, times = code[order], times[order]
+    once = times == 1
+    return _write(folder, name, [code[once], code[~once], small(times[~once]), contexts, *map(small, (totals, *spread))])
+
+
 @lru_cache(maxsize=None)
 def _mapped(path: str) -> list[np.ndarray]:
     """The arrays of a file, mapped where it lies or from a copy that is unlinked at once, so nothing stays behind."""
@@ -118,11 +151,13 @@ class Model:
     """Files by bucket, and the totals that smoothing needs."""
 
     bits: int
+    triple_files: dict[int, str]
     pair_files: dict[int, str]
     word_files: dict[int, str]
     tokens: int
     words: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_mass: float
@@ -146,26 +181,28 @@ class Model:
             count[rows[there]], before[rows[there]] = counts[at[there]], befores[at[there]]
         return count, before
 
-    def log_chances(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, and the model's log10 probability of it after ``before``."""
+    def log_chances(self, word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count, and the model's log10 probability of it after ``earlier`` and ``before``."""
         distinct, number = np.unique(word, return_inverse=True)
         count, kinds = self.word_counts(distinct)
         lower = np.maximum(kinds - self.word_discounts[np.minimum(kinds, 3)], 0) + self.word_mass / (self.words + 1)
         chance = (lower / max(self.pairs, 1) if self.pairs else np.full(len(distinct), 1.0))[number]
-        code = pair_codes(before, word)
-        for rows, (once, several, times, firsts, totals, *spread) in self._by_bucket(before, self.pair_files):
-            at, known = _find(firsts, before[rows])
-            rows, at = rows[known], at[known]
-            seen = _find(once, code[rows])[1].astype(np.int64)
-            place, there = _find(several, code[rows])
-            seen[there] = times[place[there]]
-            mass = sum(d * s[at] for d, s in zip(self.pair_discounts[1:], spread, strict=True))
-            chance[rows] = (np.maximum(seen - self.pair_discounts[np.minimum(seen, 3)], 0) + mass * chance[rows]) / totals[at]
+        for context, files, taken in ((before, self.pair_files, self.pair_discounts),
+                                      (pair_codes(earlier, before), self.triple_files, self.triple_discounts)):
+            code = pair_codes(context, word)
+            for rows, (once, several, times, contexts, totals, *spread) in self._by_bucket(context, files):
+                at, known = _find(contexts, context[rows])
+                rows, at = rows[known], at[known]
+                seen = _find(once, code[rows])[1].astype(np.int64)
+                place, there = _find(several, code[rows])
+                seen[there] = times[place[there]]
+                mass = sum(d * s[at] for d, s in zip(taken[1:], spread, strict=True))
+                chance[rows] = (np.maximum(seen - taken[np.minimum(seen, 3)], 0) + mass * chance[rows]) / totals[at]
         return count[number], np.log10(chance)
 
 
 def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Model:
-    """Count all pairs of neighbouring tokens of ``docs.text`` and write the model's files to ``folder``."""
+    """Count all runs of three tokens of ``docs.text`` and write the model's files to ``folder``."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -181,50 +218,51 @@ def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Mod
     def count(batches):
         hashes = WordHashes()
         for part in text_chunks(batches, limit=12 << 20):
-            word, before, _ = tokens(utf8(part), hashes)
-            order = np.lexsort((word, before))
-            word, before = word[order], before[order]
-            lead = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])])
-            times = np.diff(np.r_[lead, len(word)]).astype(np.uint32)
-            out = rows(bucket_of(before[lead]), first=before[lead], second=word[lead], times=times)
-            yield pa.RecordBatch.from_pydict(out)
+            word, before, earlier, _ = tokens(utf8(part), hashes)
+            context, first, middle, last, times = merged((pair_codes(earlier, before), earlier, before, word), np.ones(len(word)))
+            yield pa.RecordBatch.from_pydict(rows(bucket_of(context), first=first, middle=middle, last=last, times=times.astype(np.uint32)))
 
-    def pairs(key, table):
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        first, second, times = read("first", np.uint64), read("second", np.uint64), read("times", np.uint32)
-        order = np.lexsort((second, first))
-        first, second = first[order], second[order]
-        lead = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-        times, first, second = np.add.reduceat(times[order].astype(np.int64), lead), first[lead], second[lead]
-        contexts, totals, *spread = summed(first, times, times == 1, times == 2, times > 2)
-        code = pair_codes(first, second)
-        order = np.argsort(code)
-        code, sorted_times = code[order], times[order]
-        once, small = sorted_times == 1, lambda a: a.astype(np.min_scalar_type(int(a.max(initial=1))))
-        path = _write(folder, f"pairs-{key[0].as_py():05d}", [code[once], code[~once], small(sorted_times[~once]), contexts, *map(small, (totals, *spread))])
-        word, counts, kinds = summed(second, times, np.ones(len(second)))
-        out = rows(bucket_of(word), word=word, times=counts, kinds=kinds)
+    def read(table, name, kind=np.uint64):
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+    def written(key, path, times, out):
         n = len(out["bucket"])
         return pa.table({**out, "path": pa.array([path] * n), "source": pa.array([key[0].as_py()] * n, pa.int32()),
                          "tally": pa.array([[*tally(times), len(times)]] * n, pa.list_(pa.int64()))})
 
+    def triples(key, table):
+        first, middle, last = (read(table, name) for name in ("first", "middle", "last"))
+        context, middle, last, times = merged((pair_codes(first, middle), middle, last), read(table, "times", np.uint32))
+        path = _write_followers(folder, f"triples-{key[0].as_py():05d}", context, last, times)
+        first, second, counts, kinds = merged((middle, last), times, np.ones(len(times)))
+        return written(key, path, times, rows(bucket_of(first), first=first, second=second, times=counts, kinds=kinds))
+
+    def pairs(key, table):
+        first, second, counts, kinds = merged((read(table, "first"), read(table, "second")), read(table, "times", np.int64), read(table, "kinds", np.int64))
+        path = _write_followers(folder, f"pairs-{key[0].as_py():05d}", first, second, kinds)
+        word, counts, befores = summed(second, counts, np.ones(len(second)))
+        return written(key, path, kinds, rows(bucket_of(word), word=word, times=counts, kinds=befores))
+
     def words(key, table):
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        word, counts, kinds = summed(read("word", np.uint64), read("times", np.int64), read("kinds", np.int64))
-        small = lambda a: a.astype(np.min_scalar_type(int(a.max(initial=1))))
+        word, counts, kinds = summed(read(table, "word"), read(table, "times", np.int64), read(table, "kinds", np.int64))
         path = _write(folder, f"words-{key[0].as_py():05d}", [word, small(counts), small(kinds)])
         return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "path": [path], "tally": [[*tally(kinds), int((kinds > 2).sum()), len(word), int(counts.sum())]]})
 
-    counted = checkpoint(texts.mapInArrow(count, "bucket int, first binary, second binary, times binary")
-                         .groupBy("bucket").applyInArrow(pairs, "bucket int, word binary, times binary, kinds binary, path string, source int, tally array<long>"))
+    files = "path string, source int, tally array<long>"
+    runs = stage(texts.mapInArrow(count, "bucket int, first binary, middle binary, last binary, times binary")
+                 .groupBy("bucket").applyInArrow(triples, f"bucket int, first binary, second binary, times binary, kinds binary, {files}"), "word_runs")
+    triple_rows = runs.select("source", "path", "tally").distinct().collect()
+    counted = checkpoint(runs.select("bucket", "first", "second", "times", "kinds").groupBy("bucket")
+                         .applyInArrow(pairs, f"bucket int, word binary, times binary, kinds binary, {files}"))
     pair_rows = counted.select("source", "path", "tally").distinct().collect()
     word_rows = checkpoint(counted.select("bucket", "word", "times", "kinds").groupBy("bucket")
                            .applyInArrow(words, "bucket int, path string, tally array<long>")).collect()
-    by_pair = np.array([r["tally"] for r in pair_rows], np.int64).reshape(-1, 5).sum(0)
+    by_triple, by_pair = (np.array([r["tally"] for r in found], np.int64).reshape(-1, 5).sum(0) for found in (triple_rows, pair_rows))
     by_word = np.array([r["tally"] for r in word_rows], np.int64).reshape(-1, 7).sum(0)
     taken = discounts(by_word[:4].tolist())
-    return Model(bits, {r["source"]: r["path"] for r in pair_rows}, {r["bucket"]: r["path"] for r in word_rows}, int(by_word[6]), int(by_word[5]),
-                 int(by_pair[4]), discounts(by_pair[:4].tolist()), taken, float(taken[1:] @ by_word[[0, 1, 4]]))
+    paths = lambda found, name: {r[name]: r["path"] for r in found}
+    return Model(bits, paths(triple_rows, "source"), paths(pair_rows, "source"), paths(word_rows, "bucket"), int(by_word[6]), int(by_word[5]), int(by_pair[4]),
+                 discounts(by_triple[:4].tolist()), discounts(by_pair[:4].tolist()), taken, float(taken[1:] @ by_word[[0, 1, 4]]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -238,8 +276,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches):
         hashes = WordHashes()
         for part in text_chunks(batches):
-            word, before, text = tokens(utf8(part), hashes)
-            count, chance = model.log_chances(word, before)
+            word, before, earlier, text = tokens(utf8(part), hashes)
+            count, chance = model.log_chances(word, before, earlier)
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
             n = len(part)
             yield pa.RecordBatch.from_arrays(
