@@ -129,6 +129,13 @@ def test_shards_are_even_and_slots_gapless(spark, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_small_groups_of_copies_stay_whole_beside_a_large_one(spark):
+    rows = [(i, "same text" * 20 if i % 2 else " ".join(prose(i % 1000, 30))) for i in range(6000)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=5).toPandas()
+    shards = placed[placed["doc_id"] % 2 == 0].groupby("key")["shard"].nunique()
+    assert len(shards) == 500 and (shards == 1).all()
+
+
 def test_archives_give_back_every_page(spark, scratch):
     page = "<p>é" + "a b" * 400
     rows = [(1, "http://a/", page), (7, "http://b/\r\nx", page), (3, None, page), (4, "u", None), (5, "u", ""), (6, "u", "short"), (8, "u", "short")]

@@ -55,7 +55,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, range_rows: int = RANGE
     """``doc_id``, ``size``, ``text_crc32``, ``key``, ``shard`` and ``slot`` (from 0, without gaps) for each row.
 
     Rows are ordered by a hash of their text, so copies lie side by side.  Ranges of that order are cut at sampled
-    quantiles; one that still holds more than twice its share, as a large group of copies does, is subdivided by id.
+    quantiles; one that still holds more than twice its share is subdivided: a group of copies larger than a share by id,
+    all other rows by text, so that small groups stay together.
     Exact range sizes then give each row its place in the whole, and shards are equal parts of it.  Null text has no bytes.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -68,7 +69,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, range_rows: int = RANGE
 
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     parts = sizes.select("range", F.greatest(F.lit(1), F.ceil(F.col("bytes") * ranges / (2.0 * max(total, 1)))).cast("int").alias("parts"))
-    split = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("parts")))
+    sized = ranged.join(F.broadcast(parts), "range")
+    large = (sized.filter("parts > 1").groupBy("key").agg(F.sum("size").alias("bytes"))
+             .filter(F.col("bytes") * ranges > F.lit(total)).select("key", F.lit(True).alias("large")))
+    dealt = F.when(F.col("large"), F.xxhash64("doc_id", F.lit(2))).otherwise(F.xxhash64("key", F.lit(2)))
+    split = sized.join(F.broadcast(large), "key", "left").withColumn("part", F.pmod(dealt, F.col("parts")))
     block = ["range", "part"]
     blocks = split.groupBy(*block).agg(F.sum("size").alias("bytes"))
     blocks = blocks.select(*block, (F.sum("bytes").over(Window.orderBy(*block)) - F.col("bytes")).alias("base"))
