@@ -17,6 +17,7 @@ from tidemark.llm import (
     repeated_passages,
     secret_scan,
     sharding,
+    tokenization,
     web_archives,
 )
 
@@ -100,7 +101,7 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, empty):
         found.setdefault(p["doc_id"], []).append((p["start"], bytes(p["ids"])))
         filled.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
     for doc, parts in found.items():
-        ids = [*coder.encode(texts[doc], add_special_tokens=False).ids, packing.END_ID]
+        ids = [*coder.encode(texts[doc], add_special_tokens=False).ids, tokenization.END_ID]
         assert b"".join(b for _, b in sorted(parts)) == b"".join(i.to_bytes(4, "little") for i in ids)
     for parts in filled.values():
         at = 0

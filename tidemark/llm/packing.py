@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import text_chunks, utf8
+from tidemark.llm.tokenization import encoder
 from tidemark.session import ship_package
 from tidemark.sources.tables import read_table
 
@@ -21,9 +21,6 @@ CAPACITY = 2048
 PIECE = 512
 #: Pieces that are packed together.
 GROUP = 1024
-END_ID = 1
-#: Words whose ids a task remembers, and the longest of them in bytes.
-KNOWN_WORDS, KNOWN_BYTES = 500_000, 64
 
 
 def balanced(sizes: list[int], windows: int) -> list[list[int]]:
@@ -72,36 +69,6 @@ def windows_for(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += max(1, windows // 200)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_str(definition)
-
-
-class Encoder:
-    """Ids of whole texts as little-endian 32-bit numbers.
-
-    The tokenizer must never join text across white space; then the ids of a text are those of its words.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer, self.known = _tokenizer(definition), {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, coded, strict=True)}
-        long = {w: i for w, i in ids.items() if len(w) > KNOWN_BYTES}
-        self.known.update((w, i) for w, i in ids.items() if len(w) <= KNOWN_BYTES)
-        get = self.known.__getitem__ if not long else lambda w: long.get(w) if w in long else self.known[w]
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join(map(get, words)) + end for words in split]
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, piece: int = PIECE, group: int = GROUP) -> DataFrame:
     """Each document's ids and an end id, cut into pieces that fill sequences of ``capacity`` ids.
 
@@ -123,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, pi
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     def run(batches):
-        encode, sequence, waiting = Encoder(definition.value), TaskContext.get().partitionId() << 40, []
+        encode, sequence, waiting = encoder(definition.value), TaskContext.get().partitionId() << 40, []
 
         def packed(pieces):
             nonlocal sequence
