@@ -30,6 +30,15 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(value):
+    """Nested lists of numbers as tuples, with None for every kind of missing number."""
+    if value is None or value is np.ma.masked:
+        return None
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(map(_plain, value))
+    return None if math.isnan(value) else float(value)
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -38,8 +47,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype(object)
             out[c] = s
         if s.dtype == object and any(isinstance(v, (list, tuple, np.ndarray)) for v in s.dropna()):
-            out[c] = s.map(lambda v: None if v is None else tuple(
-                None if (x is None or (isinstance(x, float) and math.isnan(x))) else float(x) for x in v))
+            out[c] = s.map(_plain)
             continue
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:

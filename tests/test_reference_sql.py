@@ -5,6 +5,7 @@ import pytest
 from compare import data_dir, duck, frames_equal
 from tidemark.plans import (
     accounts_jobs,
+    bar_builds,
     execution_jobs,
     products_jobs,
     quotes_jobs,
@@ -14,7 +15,7 @@ from tidemark.plans import (
 )
 from tidemark.plans.reference_sql import BY_QUERY
 
-MODULES = [ticks_jobs, quotes_jobs, research_jobs, products_jobs, accounts_jobs, execution_jobs, stream_jobs]
+MODULES = [ticks_jobs, quotes_jobs, research_jobs, products_jobs, accounts_jobs, execution_jobs, stream_jobs, bar_builds]
 
 
 def job(name):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional fraction.  Text such
 # as "nan", "N/A", "-", "" or "1.2.3" does not match and parses to null.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ANY_DECIMAL = PLAIN_DECIMAL[:-1] + r"([eE][+-]?[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -60,6 +61,13 @@ def parse_decimal(c: str | Column) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast("double"))
 
 
+def parse_number(c: str | Column) -> Column:
+    """Text to a finite double, exponents allowed; anything else is null."""
+    c = F.trim(col(c))
+    value = F.when(c.rlike(ANY_DECIMAL), c.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def parse_integer(c: str | Column, to: str = "bigint") -> Column:
     c = F.trim(col(c))
     return F.when(c.rlike(PLAIN_INTEGER), c.try_cast(to))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import is_usable_price
+
 ORDER_STATUSES = ("PENDING", "EXECUTED", "REJECTED", "CANCELLED", "DELETED")
 TRADE_STATUSES = ("OPEN", "CLOSED")
 
@@ -122,5 +124,45 @@ def account_report(accounts: DataFrame, orders: DataFrame, trades: DataFrame) ->
     )
 
 
+def lookup_by_id(requests: DataFrame, trades: DataFrame, orders: DataFrame) -> DataFrame:
+    """Trades and orders by account and id, a row for each distinct request (account_id, kind, id).
+
+    ``kind`` is TRADE for a trade's id, ORDER for a market order and CONDITIONAL for a conditional one.  A record under another account is
+    not found.  The order log is cut to the requested ids before current rows are picked, so a few requests cost little.
+    """
+    asked = requests.select("account_id", "kind", "id").distinct()
+    wanted = asked.filter("kind != 'TRADE'").select(F.col("id").alias("order_id")).distinct()
+    current = latest_order_status(orders.join(wanted, "order_id", "left_semi"))
+    record = [F.col("symbol"), F.col("status"), F.col("amount"), F.lit(True).alias("_found")]
+    kind = F.when(F.col("kind") == "MARKET", "ORDER").when(F.col("kind") == "CONDITIONAL", "CONDITIONAL")
+    records = trades.select("account_id", F.lit("TRADE").alias("kind"), F.col("trade_id").alias("id"), *record).unionByName(
+        current.select("account_id", kind.alias("kind"), F.col("order_id").alias("id"), *record))
+    return asked.join(records, ["account_id", "kind", "id"], "left").select(
+        "account_id", "kind", "id", F.coalesce("_found", F.lit(False)).alias("found"), "symbol", "status", "amount")
+
+
+def requests_of_trades(trades: DataFrame) -> DataFrame:
+    """Requests for every trade and for its order, whichever kind that is."""
+    ids = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+                    for kind, column in (("TRADE", "trade_id"), ("ORDER", "order_id"), ("CONDITIONAL", "order_id"))))
+    return trades.select("account_id", F.explode(ids).alias("r")).select("account_id", "r.kind", "r.id")
+
+
+def account_profit(trades: DataFrame, latest: DataFrame) -> DataFrame:
+    """Profit of every account with a trade: realised at the closing quote, and open at the ``latest`` one (symbol, quote).
+
+    A trade earns ``amount * (quote / open_quote - 1)``; one without a usable amount or quote is counted in ``n_unpriced`` and earns nothing.
+    """
+    priced = trades.join(latest.select("symbol", F.col("quote").alias("_live")), "symbol", "left")
+    opened = F.col("status") == "OPEN"
+    q = F.when(opened, F.col("_live")).otherwise(F.col("close_quote"))
+    usable = is_usable_price(q) & is_usable_price("open_quote") & F.col("amount").isNotNull() & ~F.isnan("amount")
+    profit = F.when(usable, F.col("amount") * (q / F.col("open_quote") - 1)).otherwise(F.lit(0.0))
+    return priced.groupBy("account_id").agg(
+        F.count_if(opened).alias("n_open"), F.sum(F.when(opened, profit).otherwise(0.0)).alias("open_profit"),
+        F.count_if(~opened).alias("n_closed"), F.sum(F.when(~opened, profit).otherwise(0.0)).alias("closed_profit"),
+        F.count_if(~F.coalesce(usable, F.lit(False))).alias("n_unpriced"))
+
+
 def requested_ids(ids: Sequence[int], spark) -> DataFrame:
     return spark.createDataFrame([(int(i),) for i in ids], "account_id bigint")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import is_usable_price
 from tidemark.operators import accounts as A
 from tidemark.session import ensure_utc
 from tidemark.sources.tables import read_table
+from tidemark.streaming.quotes import parse_messages
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -58,3 +61,16 @@ def investor_account_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Per account: leverage, open trades and exposure, pending and executed orders."""
     return A.account_report(_t(spark, base, "investor_accounts"), _t(spark, base, "investor_orders"),
                             _t(spark, base, "investor_trades"))
+
+
+def lookup_by_id_job(spark: SparkSession, base: str, requests: DataFrame | None = None) -> DataFrame:
+    """Trades and orders for a batch of (account_id, kind, id) requests, by default those of every trade."""
+    trades = _t(spark, base, "investor_trades")
+    return A.lookup_by_id(A.requests_of_trades(trades) if requests is None else requests, trades, _t(spark, base, "investor_orders"))
+
+
+def account_profit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Profit of every account, realised and at the latest live quotes."""
+    quotes = parse_messages(_t(spark, base, "quote_feed")).filter(is_usable_price("quote"))
+    latest = quotes.groupBy("symbol").agg(F.max_by("quote", F.struct("ts", "msg_id")).alias("quote"))
+    return A.account_profit(_t(spark, base, "investor_trades"), latest)

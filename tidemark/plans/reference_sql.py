@@ -904,7 +904,113 @@ SELECT symbol, resolution, make_timestamp(CAST(ms // (60000 * minutes) * 6000000
 FROM once, widths GROUP BY ALL
 """
 
+# --------------------------------------------------------------------------
+# Watchlists, order triggers, lookups and correlations
+# --------------------------------------------------------------------------
+
+TRIGGER_CONDITIONAL_ORDERS_SQL = f"""
+WITH msgs AS ({STREAM_MESSAGES_SQL}),
+current AS (
+    SELECT DISTINCT ON (order_id) * FROM investor_orders ORDER BY order_id, updated_ts DESC
+)
+SELECT order_id, account_id, o.symbol, min(msg_id) AS msg_id, arg_min(m.quote, msg_id) AS quote, arg_min(m.ts, msg_id) AS ts
+FROM current o JOIN msgs m ON o.symbol = m.symbol AND m.ts >= o.created_ts AND m.quote > 0 AND NOT isnan(o.quote)
+     AND ((type = 'LESS_THAN_EQUAL' AND m.quote <= o.quote) OR (type = 'GREATER_THAN_EQUAL' AND m.quote >= o.quote))
+WHERE kind = 'CONDITIONAL' AND status = 'PENDING'
+GROUP BY order_id, account_id, o.symbol
+"""
+
+BOARD_HISTORY_SQL = f"""
+WITH msgs AS ({STREAM_MESSAGES_SQL}),
+watched AS (SELECT DISTINCT account_id, symbol FROM investor_trades WHERE status = 'OPEN'),
+seen AS (SELECT account_id, msg_id, symbol, ts FROM watched JOIN msgs USING (symbol)),
+boards AS (
+    SELECT s.account_id, s.msg_id, s.symbol, s.ts, w.symbol AS name, arg_max(m.quote, (m.ts, m.msg_id)) AS quote
+    FROM seen s JOIN watched w ON s.account_id = w.account_id
+    LEFT JOIN msgs m ON m.symbol = w.symbol AND m.msg_id <= s.msg_id AND m.quote IS NOT NULL
+    GROUP BY ALL
+)
+SELECT account_id, msg_id, symbol, ts, list(quote ORDER BY name) AS quotes FROM boards GROUP BY ALL
+"""
+
+LOOKUP_BY_ID_SQL = """
+WITH current AS (SELECT DISTINCT ON (order_id) * FROM investor_orders ORDER BY order_id, updated_ts DESC),
+records AS (
+    SELECT account_id, 'TRADE' AS kind, trade_id AS id, symbol, status, amount FROM investor_trades
+    UNION ALL SELECT account_id, CASE kind WHEN 'MARKET' THEN 'ORDER' ELSE kind END, order_id, symbol, status, amount FROM current
+),
+asked AS (
+    SELECT account_id, 'TRADE' AS kind, trade_id AS id FROM investor_trades
+    UNION SELECT account_id, 'ORDER', order_id FROM investor_trades
+    UNION SELECT account_id, 'CONDITIONAL', order_id FROM investor_trades
+)
+SELECT a.account_id, a.kind, a.id, r.id IS NOT NULL AS found, symbol, status, amount
+FROM asked a LEFT JOIN records r ON a.account_id = r.account_id AND a.kind = r.kind AND a.id = r.id
+"""
+
+ACCOUNT_PROFIT_SQL = f"""
+WITH live AS (SELECT symbol, arg_max(quote, (ts, msg_id)) AS live FROM ({STREAM_MESSAGES_SQL}) WHERE quote > 0 GROUP BY symbol),
+priced AS (
+    SELECT *, CASE status WHEN 'OPEN' THEN live ELSE close_quote END AS q FROM investor_trades LEFT JOIN live USING (symbol)
+),
+profits AS (
+    SELECT *, CASE WHEN q > 0 AND NOT isnan(q) AND open_quote > 0 AND NOT isnan(open_quote) AND NOT isnan(amount)
+                   THEN amount * (q / open_quote - 1) END AS profit FROM priced
+)
+SELECT account_id, count(*) FILTER (status = 'OPEN') AS n_open, coalesce(sum(profit) FILTER (status = 'OPEN'), 0) AS open_profit,
+       count(*) FILTER (status = 'CLOSED') AS n_closed, coalesce(sum(profit) FILTER (status = 'CLOSED'), 0) AS closed_profit,
+       count(*) FILTER (profit IS NULL) AS n_unpriced
+FROM profits GROUP BY account_id
+"""
+
+PAIR_CORRELATIONS_SQL = """
+WITH clean AS (
+    SELECT symbol, ts, CASE WHEN min(quote) = max(quote) AND NOT isnan(max(quote)) AND max(quote) > 0 THEN max(quote) END AS quote
+    FROM daily_quotes WHERE isodow(ts) < 6 GROUP BY symbol, ts
+),
+days AS (SELECT ts, row_number() OVER (ORDER BY ts) AS idx FROM (SELECT DISTINCT ts FROM clean)),
+q AS (SELECT symbol, idx, quote FROM clean JOIN days USING (ts) WHERE quote IS NOT NULL),
+r AS (SELECT a.symbol, a.idx, ln(a.quote) - ln(b.quote) AS r FROM q a JOIN q b ON a.symbol = b.symbol AND a.idx = b.idx + 1)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM r a JOIN r b ON a.idx = b.idx AND a.symbol < b.symbol
+GROUP BY a.symbol, b.symbol HAVING count(*) >= 60
+"""
+
+SCORE_RETURN_STUDY_SQL = """
+WITH scores AS (
+    SELECT DISTINCT *, (CAST(epoch_ms(eod_ms) AS DATE) + CAST((12 - isodow(epoch_ms(eod_ms))) % 7 AS INTEGER)) AS week FROM score_history
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY symbol, week ORDER BY eod_ms DESC) AS k, count(*) OVER (PARTITION BY symbol, week, eod_ms) AS n FROM scores
+),
+latest AS (SELECT * FROM ranked WHERE k = 1 AND n = 1),
+named AS (
+    SELECT symbol, week, 'Dp' AS attribute, dp AS score FROM latest
+    UNION ALL
+    SELECT symbol, week, unnest(['Ex', 'Mc', 'Rs', 'Ra', 'Os', 'Cs', 'Rp', 'Rm', 'Dc', 'La', 'Pf', 'Cp', 'Ds']), unnest(list_resize(scores, 13)) FROM latest
+),
+clean AS (
+    SELECT symbol, ts, min(quote) AS quote FROM daily_quotes GROUP BY symbol, ts
+    HAVING min(quote) = max(quote) AND NOT isnan(max(quote)) AND max(quote) > 0
+),
+weekly AS (
+    SELECT symbol, CAST(ts AS DATE) + CAST((12 - isodow(ts)) % 7 AS INTEGER) AS week, arg_max(quote, ts) AS q FROM clean GROUP BY ALL
+),
+returns AS (SELECT a.symbol, a.week, ln(b.q) - ln(a.q) AS ret FROM weekly a JOIN weekly b ON a.symbol = b.symbol AND b.week = a.week + 7)
+SELECT attribute, week AS ts, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND min(score) < max(score) AND min(ret) < max(ret) THEN corr(score, ret) END AS correlation
+FROM named JOIN returns USING (symbol, week) WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY attribute, week
+"""
+
 BY_QUERY: dict[str, str] = {
+    "incremental_bars": BUILD_BAR_STORE_SQL,
+    "trigger_conditional_orders": TRIGGER_CONDITIONAL_ORDERS_SQL,
+    "board_history": BOARD_HISTORY_SQL,
+    "lookup_by_id": LOOKUP_BY_ID_SQL,
+    "account_profit": ACCOUNT_PROFIT_SQL,
+    "pair_correlations": PAIR_CORRELATIONS_SQL,
+    "score_return_study": SCORE_RETURN_STUDY_SQL,
     "intraday_candles": INTRADAY_CANDLES_SQL,
     "align_bid_ask": ALIGNED_BOOK_SQL,
     "ohlc_bars": OHLC_BARS_SQL,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import correlations as C
 from tidemark.operators import momentum as M
 from tidemark.operators import screens as S
 from tidemark.session import ensure_utc
@@ -108,3 +109,13 @@ def screened_momentum_backtest_job(spark: SparkSession, base: str, n: int = 10,
     members = S.screen(metrics, S.RETURN_DRAWDOWN)
     x = _two_runs(_quotes(spark, base), members, "W", n, cost, ("all", "members"))
     return x.select("ts", "ret_members", "cum_members", "ret_all", "cum_all")
+
+
+def pair_correlations_job(spark: SparkSession, base: str, min_days: int = 60) -> DataFrame:
+    """Correlation of daily returns for every pair of products, to build a portfolio of uncorrelated ones."""
+    return C.pair_correlations(_quotes(spark, base), min_days)
+
+
+def score_return_study_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether investable attributes predict returns: their weekly correlation with the next week's return."""
+    return C.score_return_study(read_table(spark, base, "score_history"), _quotes(spark, base))

@@ -11,8 +11,9 @@ the list.  Parsing rules:
 * a numeric field that is not a plain decimal number is null, and missing
   trailing fields are null.
 
-Everything is a built-in expression (``split`` with a look-ahead, ``rlike``,
-``try_cast``, ``transform``), so parsing runs inside generated code.
+Everything is a built-in expression (``split``, ``rlike``, ``try_cast``,
+``transform``), so parsing runs inside generated code, in time that grows in
+line with a line's length.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import from_epoch_ms, parse_decimal, parse_integer
+from tidemark.functions.scalars import from_epoch_ms, parse_decimal, parse_integer, parse_number
 
 # Column names of the six feeds, after the leading timestamp.
 FEED_FIELDS: dict[str, list[str]] = {
@@ -35,8 +36,6 @@ FEED_FIELDS: dict[str, list[str]] = {
 # Instrument texts that stand for a missing instrument.
 MISSING_TEXT = ("", "nan", "N/A")
 
-# A comma that is not inside [ ... ].
-FIELD_SPLIT = r",(?![^\[]*\])"
 BLANK = r"^\s*$"
 
 
@@ -54,6 +53,44 @@ def _field(i: int) -> Column:
     return F.try_element_at(F.col("_f"), F.lit(i))
 
 
+def fields_around_list(line: str | Column) -> Column:
+    """The comma-separated fields of a line; commas between its first '[' and its last ']' belong to one field.
+
+    The list is taken out first and put back into its field after the split, so a long list is read once.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    start, end = F.instr(c, "["), F.length(c) - F.instr(F.reverse(c), "]") + 1
+    found = F.substring(c, start, end - start + 1)
+    short = F.concat(F.substring(c, F.lit(1), start - 1), F.lit("[]"), F.substring(c, end + 1, F.length(c)))
+    whole = F.transform(F.split(short, ","), lambda f: F.when(f.contains("[]"), F.replace(f, F.lit("[]"), found)).otherwise(f))
+    return F.when((start > 0) & (end > start) & c.contains("]"), whole).otherwise(F.split(c, ","))
+
+
+def _items(text: Column, parse) -> Column:
+    return F.when(F.trim(text) == "", F.array()).otherwise(F.transform(F.split(text, ","), parse))
+
+
+def scan_list_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text (``value``) that hold one list, or one list of lists, between plain fields.
+
+    Returns ``fields`` (the plain fields in their order), ``place`` (how many of them come before the list), ``kind`` (flat or nested),
+    ``flat`` (numbers) and ``nested`` (lists of numbers); the one that ``kind`` does not name is null.  An element that is not a finite number is
+    null and keeps its place.  Lines without a list are skipped.
+    """
+    parts = lines.select(fields_around_list("value").alias("all"))
+    listed = lambda f: f.rlike(r"^\s*\[.*\]\s*$")
+    parts = parts.filter(F.exists("all", listed)).select(
+        F.filter("all", lambda f: ~listed(f)).alias("fields"), F.filter("all", listed)[0].alias("text"),
+        (F.array_position(F.transform("all", listed), True) - 1).cast("int").alias("place"))
+    inner = F.regexp_extract("text", r"^\s*\[(.*)\]\s*$", 1)
+    rows = F.split(F.regexp_replace(inner, r"^\s*\[|\]\s*$", ""), r"\]\s*,\s*\[")
+    nested = F.col("text").rlike(r"^\s*\[\s*\[")
+    return parts.select(
+        "fields", "place", F.when(nested, "nested").otherwise("flat").alias("kind"),
+        F.when(~nested, _items(inner, parse_number)).cast("array<double>").alias("flat"),
+        F.when(nested, F.transform(rows, lambda r: _items(r, parse_number))).cast("array<array<double>>").alias("nested"))
+
+
 def parse_list(text: Column) -> Column:
     """'[a, b, ...]' to array<double>; '[]' is empty, a missing list is null."""
     inner = F.regexp_extract(text, r"^\s*\[(.*)\]\s*$", 1)
@@ -69,7 +106,7 @@ def _typed_fields(feed: str) -> list[Column]:
 def split_fields(lines: DataFrame) -> DataFrame:
     """Non-blank distinct lines with their fields and parsed timestamp (null when unparseable)."""
     x = distinct_lines(lines).filter(~is_blank("line"))
-    x = x.select("symbol", "feed", "line_no", F.split("line", FIELD_SPLIT).alias("_f"))
+    x = x.select("symbol", "feed", "line_no", fields_around_list("line").alias("_f"))
     return x.withColumn("_ms", parse_integer(_field(1), "bigint"))
 
 
@@ -85,7 +122,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
     """Per (symbol, feed): distinct lines, blank lines, parsed rows and parsed rows with a null field."""
     d = distinct_lines(lines)
     blank = is_blank("line")
-    fields = F.split("line", FIELD_SPLIT)
+    fields = fields_around_list("line")
     first = parse_integer(F.try_element_at(fields, F.lit(1)), "bigint")
     parsed = ~blank & first.isNotNull()
     incomplete = F.lit(False)
