@@ -32,7 +32,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 def _plain(value):
     """Nested lists of numbers as tuples, with None for every kind of missing number."""
-    if value is None or value is np.ma.masked:
+    if value is None or value is np.ma.masked or value is pd.NA:
         return None
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(map(_plain, value))

@@ -198,7 +198,7 @@ def test_approximate_quantiles_within_rank_tolerance(spark):
     base = data_dir("sf0.01")
     approx = ticks_jobs.approx_gap_quantiles_job(spark, base).toPandas().set_index("symbol")
     book = K.align_bid_ask(spark.read.parquet(f"{base}/ticks.parquet"), keep_chunk=True)
-    gaps = I.book_gaps(book).toPandas()
+    gaps = I.book_gaps(book).filter("gap_us IS NOT NULL").toPandas()
     for sym, g in gaps.groupby("symbol"):
         v = np.sort(g["gap_us"].to_numpy())
         n = len(v)
@@ -215,3 +215,14 @@ def test_approximate_quantiles_within_rank_tolerance(spark):
         assert len(v) == m["n"]
         ranks = np.nonzero(v == m["median_latency"])[0] + 1
         assert np.min(np.abs(ranks - math.ceil(len(v) / 2))) <= 0.01 * len(v) + 1
+
+
+def test_a_symbol_with_one_book_row_has_no_gaps(spark):
+    gaps = spark.createDataFrame([("A", None), ("B", None), ("B", 5), ("B", 5), ("B", 9)], "symbol string, gap_us long")
+    got = {r["symbol"]: (r["n_gaps"], r["mode_us"], r["q50_us"]) for r in I.gap_report(gaps).collect()}
+    assert got == {"A": (0, None, None), "B": (3, 5, 5.0)}
+
+
+def test_a_null_quote_stays_beside_a_nan_quote(spark):
+    quotes = spark.createDataFrame([("A", None), ("A", float("nan")), ("A", float("nan")), ("A", 1.0), ("A", 1.0)], "symbol string, quote double").withColumn("ts", F.lit("2024-01-01").cast("timestamp"))
+    assert sorted(str(r["quote"]) for r in Q.distinct_rows(quotes).collect()) == ["1.0", "None", "None"]

@@ -47,8 +47,8 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def distinct_rows(quotes: DataFrame) -> DataFrame:
-    """Exact repeats once, NaN quotes as null; other rows (conflicts too) stay."""
-    return quotes.select("symbol", "ts", nan_to_null("quote").alias("quote")).dropDuplicates()
+    """Exact repeats once, then NaN quotes as null; other rows stay, conflicts too, and so does a null row beside a NaN one."""
+    return quotes.select("symbol", "ts", "quote").dropDuplicates().withColumn("quote", nan_to_null("quote"))
 
 
 def weekday_rows(quotes: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import code_suffix, code_ticker, compose_code, from_epoch_ms
+from tidemark.operators.quotes import distinct_rows
 
 Rule = tuple  # (metric, min, max) or (metric, min, max, period)
 
@@ -86,8 +87,7 @@ def screens_union(members: DataFrame) -> DataFrame:
 
 def screen_quotes(members: DataFrame, quotes: DataFrame) -> DataFrame:
     """Quote history of each screen's members: exact repeats once, NaN as null."""
-    q = quotes.select("symbol", "ts", F.when(~F.isnan("quote"), F.col("quote")).alias("quote")).dropDuplicates()
-    return members.join(q, on="symbol", how="inner").select("screen", "symbol", "ts", "quote")
+    return members.join(distinct_rows(quotes), on="symbol", how="inner").select("screen", "symbol", "ts", "quote")
 
 
 def ranked_page(metrics: DataFrame, metric: str = "return", period: str = "12m", order: str = "DESC",

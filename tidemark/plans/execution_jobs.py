@@ -74,7 +74,8 @@ def execution_feed_report_job(spark: SparkSession, base: str, store: str | None
     lines = _lines(spark, base)
     for feed, table in feeds.all_feeds(lines).items():
         table.write.mode("overwrite").parquet(f"{path}/{feed.lower()}")
-    feeds.parse_quality(lines).write.mode("overwrite").parquet(f"{path}/parse_quality")
+    quality = feeds.parse_quality(lines)
+    quality.withColumn("n_failed", F.expr("n_lines - n_blank - n_rows")).write.mode("overwrite").parquet(f"{path}/parse_quality")
     od = spark.read.parquet(f"{path}/order_divergence")
     return X.execution_report(od).select("symbol", "instrument", "n_orders", "median_latency",
                                          F.col("median_divergence"))

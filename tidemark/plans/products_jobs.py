@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import screens as S
-from tidemark.session import ensure_utc, new_store_dir
+from tidemark.session import checkpoint, ensure_utc, new_store_dir
 from tidemark.sources.tables import read_table
 
 
@@ -55,10 +55,13 @@ def screen_members_job(spark: SparkSession, base: str) -> DataFrame:
     return S.member_counts(S.screen_members(_metrics(spark, base), S.NAMED_SCREENS))
 
 
-def screen_dashboard_job(spark: SparkSession, base: str) -> DataFrame:
-    """Daily quote history of each named screen's members."""
+def screen_dashboard_job(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Daily quote history of each named screen's members; ``screen_sizes`` and ``screens_union`` are kept below ``store``."""
     ensure_utc(spark)
-    members = S.screen_members(_metrics(spark, base), S.NAMED_SCREENS)
+    path = store or new_store_dir(spark, "screen_dashboard")
+    members = checkpoint(S.screen_members(_metrics(spark, base), S.NAMED_SCREENS))
+    S.screen_sizes(members).write.mode("overwrite").parquet(f"{path}/screen_sizes")
+    S.screens_union(members).write.mode("overwrite").parquet(f"{path}/screens_union")
     return S.screen_quotes(members, read_table(spark, base, "daily_quotes"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import nan_to_null
 from tidemark.operators import indicators as ind
 from tidemark.operators import portfolio as pf
 from tidemark.operators import quotes as Q
@@ -140,7 +141,8 @@ def quote_snapshot_job(spark: SparkSession, base: str, snapshot_date: str = "202
     """Dated snapshots of quote and score histories; an existing snapshot is reused."""
     path = store or new_store_dir(spark, "snapshots")
     q = Q.distinct_rows(_quotes(spark, base))
-    s = read_table(spark, base, "score_history").dropDuplicates()
+    s = read_table(spark, base, "score_history").dropDuplicates().withColumns(
+        {"dp": nan_to_null("dp"), "scores": F.transform("scores", nan_to_null)})
     stores.snapshot(spark, s, f"{path}/scores", snapshot_date)
     return stores.snapshot(spark, q, f"{path}/quotes", snapshot_date).select(
         "symbol", "ts", "quote", F.col("snapshot_date"))

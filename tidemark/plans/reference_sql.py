@@ -94,18 +94,17 @@ g AS (
     SELECT symbol, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY symbol ORDER BY ts)) AS gap
     FROM book
 ),
-gaps AS (SELECT * FROM g WHERE gap IS NOT NULL),
 modes AS (
     SELECT symbol, gap, count(*) AS c,
            row_number() OVER (PARTITION BY symbol ORDER BY count(*) DESC, gap ASC) AS r
-    FROM gaps GROUP BY symbol, gap
+    FROM g WHERE gap IS NOT NULL GROUP BY symbol, gap
 )
-SELECT g.symbol, count(*)::BIGINT AS n_gaps, avg(g.gap) AS mean_us, stddev_samp(g.gap) AS std_us,
+SELECT g.symbol, count(g.gap)::BIGINT AS n_gaps, avg(g.gap) AS mean_us, stddev_samp(g.gap) AS std_us,
        min(g.gap)::BIGINT AS min_us,
        quantile_cont(g.gap, 0.25) AS q25_us, quantile_cont(g.gap, 0.5) AS q50_us, quantile_cont(g.gap, 0.75) AS q75_us,
        max(g.gap)::BIGINT AS max_us,
        any_value(m.gap)::BIGINT AS mode_us, any_value(m.c)::BIGINT AS mode_count
-FROM gaps g JOIN modes m ON m.symbol = g.symbol AND m.r = 1
+FROM g LEFT JOIN modes m ON m.symbol = g.symbol AND m.r = 1
 GROUP BY g.symbol
 """
 
@@ -549,7 +548,7 @@ SELECT screen, symbol, (count(*) OVER (PARTITION BY screen))::BIGINT AS n_member
 
 SCREEN_DASHBOARD_SQL = f"""
 WITH {_NAMED_RULES},
-q AS (SELECT DISTINCT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote FROM daily_quotes)
+q AS (SELECT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote FROM (SELECT DISTINCT symbol, ts, quote FROM daily_quotes))
 SELECT m.screen, q.symbol, q.ts, q.quote FROM members m JOIN q USING (symbol)
 """
 
@@ -670,9 +669,9 @@ GROUP BY symbol
 """
 
 QUOTE_SNAPSHOT_SQL = """
-SELECT DISTINCT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote,
+SELECT symbol, ts, CASE WHEN isnan(quote) THEN NULL ELSE quote END AS quote,
        DATE '2024-03-15' AS snapshot_date
-FROM daily_quotes
+FROM (SELECT DISTINCT symbol, ts, quote FROM daily_quotes)
 """
 
 FILL_BARS_SQL = f"""
