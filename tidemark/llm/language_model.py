@@ -3,19 +3,23 @@
 Runs of three count as often as they occur; pairs and single words, to which the model falls back, count by the
 number of distinct words before them.
 
-The counts are stored as sorted arrays of hashes, one file for each range of first words, in the shared folder.
-Tasks map those files into memory, so that a model may be larger than the memory of a machine.
+Words are numbered first, frequent ones with small numbers, so that runs travel as a few bytes each.  The counts are stored as
+sorted arrays of hashes, in files by range of contexts in the shared folder.  Tasks map those files into memory, so that a
+model may be larger than the memory of a machine.  Hashes of runs have 32 bits: in a file of two million runs, one unseen run in
+two thousand passes for one that was seen once.  Counts of single words are exact.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +27,27 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import text_chunks, utf8
 from tidemark.llm.shingle_sets import WordHashes, mixed
-from tidemark.session import checkpoint, new_store_dir, ship_package, stage
+from tidemark.session import checkpoint, new_store_dir, ship_package
 from tidemark.sources.tables import read_table
 
 #: Stand for the beginning and the end of a text; the end counts as a token.
 START, END = np.uint64(1), np.uint64(2)
+#: Number of the beginning of a text; words that the model does not know have number 0.
+START_NUMBER = 1
 BUCKET_BYTES = 16 << 20
 KNOWN_WORDS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_HALF = np.uint64(32)
 
 
-def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * _STEP + second)
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two 32-bit numbers as one of 64 bits, ordered by the first."""
+    return (first.astype(np.uint64) << _HALF) | second.astype(np.uint64)
+
+
+def codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """32-bit hashes of contexts with a word behind them."""
+    return mixed(mixed(context) * _STEP + word.astype(np.uint64)).astype(np.uint32)
 
 
 def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,24 +68,20 @@ def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarr
     return word, before, earlier, np.repeat(np.arange(len(texts)), sizes)
 
 
-def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and the sums of their values."""
     order = np.argsort(keys)
     keys = keys[order]
-    lead = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-    return keys[lead], *(np.add.reduceat(v[order].astype(np.int64), lead) if len(keys) else v for v in values)
+    lead = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[lead], np.add.reduceat(values[order].astype(np.int64), lead) if len(keys) else np.zeros(0, np.int64)
 
 
-def merged(columns: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct rows of ``columns`` in the order of the first and last one, and the sums of their values.
-
-    Columns between those two follow from the first.
-    """
-    order = np.lexsort((columns[-1], columns[0]))
-    columns = [c[order] for c in columns]
-    first, last = columns[0], columns[-1]
-    lead = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (last[1:] != last[:-1])])
-    return *(c[lead] for c in columns), *(np.add.reduceat(v[order].astype(np.int64), lead) for v in values)
+def merged(context: np.ndarray, word: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a context and a word, in their order, and the sums of their counts."""
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    lead = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])][:len(word)])
+    return context[lead], word[lead], np.add.reduceat(times[order].astype(np.int64), lead) if len(lead) else np.zeros(0, np.int64)
 
 
 def small(counts: np.ndarray) -> np.ndarray:
@@ -94,6 +103,29 @@ def discounts(seen: list[int]) -> np.ndarray:
     return np.array([0, *np.clip([1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three], 0.05, [0.95, 1.9, 2.9])])
 
 
+def shrunk(*columns: np.ndarray) -> bytes:
+    """32-bit columns of one length, compressed with bytes of equal weight side by side."""
+    table = np.array(columns, "<u4")
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(*table.shape, 4).transpose(0, 2, 1)).tobytes(), 3)
+
+
+def restored(parts: list[bytes], columns: int) -> np.ndarray:
+    """The columns of several :func:`shrunk` tables, one after another."""
+    tables = [np.zeros((columns, 0), np.uint32)]
+    for part in parts:
+        planes = np.frombuffer(zstandard.decompress(part), np.uint8).reshape(columns, 4, -1)
+        tables.append(np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4").reshape(columns, -1))
+    return np.concatenate(tables, axis=1)
+
+
+def _by_bucket(bucket: np.ndarray, encode: Callable[[np.ndarray], bytes]) -> tuple[list[int], list[bytes]]:
+    """What ``encode`` makes of the places of each bucket's entries, which keep their order."""
+    order = np.argsort(bucket.astype(np.uint32), kind="stable")
+    ends = np.flatnonzero(np.r_[bucket[order][1:] != bucket[order][:-1], True][:len(bucket)]) + 1
+    parts = np.split(order, ends[:-1]) if len(ends) else []
+    return [int(bucket[part[0]]) for part in parts], [encode(part) for part in parts]
+
+
 def _write(folder: str, name: str, arrays: list[np.ndarray]) -> str:
     """A file of arrays one after another, behind their lengths and types; named after the task's attempt."""
     store, root = fs.FileSystem.from_uri(folder)
@@ -106,16 +138,6 @@ def _write(folder: str, name: str, arrays: list[np.ndarray]) -> str:
     return f"{folder}/{name}"
 
 
-def _write_followers(folder: str, name: str, context: np.ndarray, word: np.ndarray, times: np.ndarray) -> str:
-    """A file of how often each word follows each context, and of the totals of each context."""
-    contexts, totals, *spread = summed(context, times, times == 1, times == 2, times > 2)
-    code = pair_codes(context, word)
-    order = np.argsort(code)
-    code, times = code[order], times[order]
-    once = times == 1
-    return _write(folder, name, [code[once], code[~once], small(times[~once]), contexts, *map(small, (totals, *spread))])
-
-
 @lru_cache(maxsize=None)
 def _mapped(path: str) -> list[np.ndarray]:
     """The arrays of a file, mapped where it lies or from a copy that is unlinked at once, so nothing stays behind."""
@@ -138,19 +160,88 @@ def _mapped(path: str) -> list[np.ndarray]:
     return arrays
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in sorted ``keys``, and whether each is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+def keyed(sorted_codes: np.ndarray) -> list[np.ndarray]:
+    """Sorted 32-bit codes in half the space: where each upper half begins, and the lower halves."""
+    starts = np.searchsorted(sorted_codes, np.arange(1 << 16, dtype=np.uint64) << np.uint64(16))
+    return [np.r_[starts, len(sorted_codes)].astype(np.uint32), sorted_codes.astype(np.uint16)]
+
+
+def find(starts: np.ndarray, lower: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` among :func:`keyed` codes, and whether each is there."""
+    upper, value = wanted >> np.uint32(16), wanted.astype(np.uint16)
+    low, end = starts[upper].astype(np.int64), starts[upper + np.uint32(1)].astype(np.int64)
+    if not len(lower) or not len(wanted):
+        return low, np.zeros(len(wanted), bool)
+    high = end.copy()
+    for _ in range(int((end - low).max()).bit_length()):
+        middle = (low + high) >> 1
+        less = (low < high) & (lower[np.minimum(middle, len(lower) - 1)] < value)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
+    return low, (low < end) & (lower[np.minimum(low, len(lower) - 1)] == value)
+
+
+def located(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`find`, for codes that are few enough to be kept whole."""
+    at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+    return at, known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+
+
+def _followers(context: np.ndarray, word: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """Codes of followers seen once, and of the others with their counts."""
+    code, once = codes(context, word), times == 1
+    order = np.argsort(code[~once], kind="stable")
+    return [*keyed(np.sort(code[once])), code[~once][order], small(times[~once][order])]
+
+
+def _seen(arrays: list[np.ndarray], code: np.ndarray) -> np.ndarray:
+    """How often the followers with these codes were seen."""
+    seen = find(*arrays[:2], code)[1].astype(np.int64)
+    at, there = located(arrays[2], code)
+    seen[there] = arrays[3][at[there]]
+    return seen
+
+
+def _spread(context: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sorted contexts; for each its total, and how many followers it has with a count of 1, 2, and more."""
+    lead = np.flatnonzero(np.r_[True, context[1:] != context[:-1]][:len(context)])
+    columns = np.array([times, times == 1, times == 2, times > 2], np.int64)
+    return context[lead], np.add.reduceat(columns, lead, axis=1) if len(lead) else np.zeros((4, 0), np.int64)
+
+
+@dataclass
+class Words:
+    """Files of word hashes, numbers and counts, by range of hashes; a number tells its range and its rank there."""
+
+    bits: int
+    files: dict[int, str]
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and counts of distinct sorted hashes."""
+        number, count = np.zeros(len(hashes), np.uint32), np.zeros(len(hashes), np.int64)
+        cuts = np.searchsorted(hashes >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1))
+        for k, path in self.files.items():
+            own = slice(cuts[k], cuts[k + 1])
+            if cuts[k] < cuts[k + 1]:
+                known, numbers, counts = _mapped(path)
+                at, there = located(known, hashes[own])
+                number[own], count[own] = np.where(there, numbers[at], 0), np.where(there, counts[at], 0)
+        number[hashes == START] = START_NUMBER
+        return number, count
+
+    def numbered(self, *columns: np.ndarray) -> list[np.ndarray]:
+        distinct, at = np.unique(np.concatenate(columns), return_inverse=True)
+        return np.split(self.look_up(distinct)[0][at], np.cumsum([len(c) for c in columns])[:-1])
+
+    def bucket(self, context: np.ndarray) -> np.ndarray:
+        """The file that holds a pair of words and what follows it."""
+        return (mixed(context) >> np.uint64(64 - self.bits)).astype(np.int64)
 
 
 @dataclass
 class Model:
     """Files by bucket, and the totals that smoothing needs."""
 
-    bits: int
+    vocabulary: Words
     triple_files: dict[int, str]
     pair_files: dict[int, str]
     word_files: dict[int, str]
@@ -162,43 +253,75 @@ class Model:
     word_discounts: np.ndarray
     word_mass: float
 
-    def bucket(self, words: np.ndarray) -> np.ndarray:
-        return (words >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def _by_bucket(self, words: np.ndarray, files: dict[int, str]):
-        bucket = self.bucket(words)
+    def _parts(self, bucket: np.ndarray, files: dict[int, str]):
         order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange((1 << self.bits) + 1))
+        cuts = np.searchsorted(bucket[order], np.arange((1 << self.vocabulary.bits) + 1))
         for k, path in files.items():
             if cuts[k] < cuts[k + 1]:
                 yield order[cuts[k]:cuts[k + 1]], _mapped(path)
 
-    def word_counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Occurrences of distinct words, and the number of distinct words before them."""
-        count, before = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        for rows, (keys, counts, befores) in self._by_bucket(words, self.word_files):
-            at, there = _find(keys, words[rows])
-            count[rows[there]], before[rows[there]] = counts[at[there]], befores[at[there]]
-        return count, before
+    def _ranks(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (numbers & np.uint32((1 << self.vocabulary.bits) - 1)).astype(np.int64), (numbers >> np.uint32(self.vocabulary.bits)).astype(np.int64)
 
     def log_chances(self, word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, and the model's log10 probability of it after ``earlier`` and ``before``."""
-        distinct, number = np.unique(word, return_inverse=True)
-        count, kinds = self.word_counts(distinct)
+        """Each token's count, and the model's log10 probability of it after ``earlier`` and ``before``; all are hashes of words."""
+        distinct, at = np.unique(np.concatenate([word, before, earlier]), return_inverse=True)
+        numbers, counts = self.vocabulary.look_up(distinct)
+        word, before, earlier = np.split(numbers[at], 3)
+        bucket, rank = self._ranks(word)
+        kinds = np.zeros(len(word), np.int64)
+        for rows, (before_it,) in self._parts(np.where(word > START_NUMBER, bucket, -1), self.word_files):
+            kinds[rows] = before_it[rank[rows]]
         lower = np.maximum(kinds - self.word_discounts[np.minimum(kinds, 3)], 0) + self.word_mass / (self.words + 1)
-        chance = (lower / max(self.pairs, 1) if self.pairs else np.full(len(distinct), 1.0))[number]
-        for context, files, taken in ((before, self.pair_files, self.pair_discounts),
-                                      (pair_codes(earlier, before), self.triple_files, self.triple_discounts)):
-            code = pair_codes(context, word)
-            for rows, (once, several, times, contexts, totals, *spread) in self._by_bucket(context, files):
-                at, known = _find(contexts, context[rows])
-                rows, at = rows[known], at[known]
-                seen = _find(once, code[rows])[1].astype(np.int64)
-                place, there = _find(several, code[rows])
-                seen[there] = times[place[there]]
-                mass = sum(d * s[at] for d, s in zip(taken[1:], spread, strict=True))
-                chance[rows] = (np.maximum(seen - taken[np.minimum(seen, 3)], 0) + mass * chance[rows]) / totals[at]
-        return count[number], np.log10(chance)
+        chance = lower / self.pairs if self.pairs else np.full(len(word), 1.0)
+
+        bucket, rank = self._ranks(before)
+        bucket[before == START_NUMBER] = 0
+        for rows, (totals, *arrays) in self._parts(np.where(before > 0, bucket, -1), self.pair_files):
+            totals = totals.reshape(4, -1)[:, rank[rows]]
+            self._interpolate(chance, rows[totals[0] > 0], totals[:, totals[0] > 0], arrays, before.astype(np.uint64), word, self.pair_discounts)
+        context = joined(earlier, before)
+        for rows, arrays in self._parts(np.where((earlier > 0) & (before > 0), self.vocabulary.bucket(context), -1), self.triple_files):
+            single, several, totals, followers = arrays[:2], arrays[2], arrays[3].reshape(4, -1), arrays[4:]
+            code = codes(context[rows], np.zeros(1, np.uint32))
+            spread = np.zeros((4, len(rows)), np.int64)
+            spread[:2, find(*single, code)[1]] = 1
+            place, there = located(several, code)
+            spread[:, there] = totals[:, place[there]]
+            known = spread[0] > 0
+            self._interpolate(chance, rows[known], spread[:, known], followers, context, word, self.triple_discounts)
+        return counts[at[:len(word)]], np.log10(chance)
+
+    @staticmethod
+    def _interpolate(chance, rows, spread, followers, context, word, taken) -> None:
+        """Put the chances of ``rows`` in known contexts together from their own counts and the chances so far."""
+        seen = _seen(followers, codes(context[rows], word[rows]))
+        chance[rows] = (np.maximum(seen - taken[np.minimum(seen, 3)], 0) + taken[1:] @ spread[1:] * chance[rows]) / np.maximum(spread[0], seen)
+
+
+def number_words(texts: DataFrame, folder: str, bits: int) -> tuple[Words, int, int]:
+    """Count all words of ``texts.text`` and number them; also returns the number of distinct words and of all tokens."""
+    def count(batches):
+        hashes = WordHashes()
+        for part in text_chunks(batches, limit=12 << 20):
+            word, times = np.unique(tokens(utf8(part), hashes)[0], return_counts=True)
+            bucket, rows = _by_bucket(word >> np.uint64(64 - bits), lambda at: (word[at].tobytes(), shrunk(times[at])))
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket, pa.int32()), "word": pa.array([r[0] for r in rows], pa.binary()),
+                                              "times": pa.array([r[1] for r in rows], pa.binary())})
+
+    def number(key, table):
+        word, times = summed(np.frombuffer(b"".join(table.column("word").to_pylist()), np.uint64), restored(table.column("times").to_pylist(), 1)[0])
+        rank = np.empty(len(word), np.int64)
+        rank[np.argsort(-times, kind="stable")] = np.arange(1, len(word) + 1)
+        numbers = (rank << bits) | key[0].as_py()
+        if numbers.max() >> 32:
+            raise OverflowError("more distinct words than 32-bit numbers")
+        path = _write(folder, f"vocabulary-{key[0].as_py():05d}", [word, numbers.astype(np.uint32), small(times)])
+        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "path": [path], "words": [len(word)], "tokens": [int(times.sum())]})
+
+    found = checkpoint(texts.mapInArrow(count, "bucket int, word binary, times binary").groupBy("bucket")
+                       .applyInArrow(number, "bucket int, path string, words long, tokens long")).collect()
+    return Words(bits, {r["bucket"]: r["path"] for r in found}), sum(r["words"] for r in found), sum(r["tokens"] for r in found)
 
 
 def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Model:
@@ -207,61 +330,78 @@ def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Mod
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, (total // bucket_bytes).bit_length())
-    bucket_of = lambda words: (words >> np.uint64(64 - bits)).astype(np.int64)
-
-    def rows(bucket, **arrays):
-        cuts = np.searchsorted(bucket, np.arange((1 << bits) + 1))
-        full = np.flatnonzero(np.diff(cuts))
-        return {"bucket": pa.array(full, pa.int32()), **{
-            name: pa.array([a[cuts[k]:cuts[k + 1]].tobytes() for k in full], pa.binary()) for name, a in arrays.items()}}
+    vocabulary, words, all_tokens = number_words(texts, folder, bits)
+    mask = np.uint64((1 << bits) - 1)
+    schema = "bucket int, runs binary, kind string, path string, tally array<long>"
+
+    def sent(bucket: list[int], runs: list[bytes], files: list[tuple[int, str, str, list[int]]]) -> pa.Table:
+        """Runs for the next step, and files that are done, whose rows pass through it."""
+        n = len(bucket)
+        own, kind, path, counts = zip(*files, strict=True) if files else ((), (), (), ())
+        return pa.table({"bucket": pa.array([*bucket, *own], pa.int32()), "runs": pa.array([*runs, *[None] * len(own)], pa.binary()),
+                         "kind": pa.array([None] * n + [*kind], pa.string()), "path": pa.array([None] * n + [*path], pa.string()),
+                         "tally": pa.array([None] * n + [*counts], pa.list_(pa.int64()))})
+
+    def received(table: pa.Table, columns: int) -> tuple[np.ndarray, list[tuple]]:
+        rows = [tuple(r.values()) for r in table.to_pylist()]
+        return restored([r[1] for r in rows if r[1] is not None], columns), [(r[0], *r[2:]) for r in rows if r[1] is None]
 
     def count(batches):
         hashes = WordHashes()
         for part in text_chunks(batches, limit=12 << 20):
-            word, before, earlier, _ = tokens(utf8(part), hashes)
-            context, first, middle, last, times = merged((pair_codes(earlier, before), earlier, before, word), np.ones(len(word)))
-            yield pa.RecordBatch.from_pydict(rows(bucket_of(context), first=first, middle=middle, last=last, times=times.astype(np.uint32)))
-
-    def read(table, name, kind=np.uint64):
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-    def written(key, path, times, out):
-        n = len(out["bucket"])
-        return pa.table({**out, "path": pa.array([path] * n), "source": pa.array([key[0].as_py()] * n, pa.int32()),
-                         "tally": pa.array([[*tally(times), len(times)]] * n, pa.list_(pa.int64()))})
+            word, before, earlier = vocabulary.numbered(*tokens(utf8(part), hashes)[:3])
+            context, word, times = merged(joined(earlier, before), word, np.ones(len(word), np.uint32))
+            first = context >> _HALF
+            yield sent(*_by_bucket(vocabulary.bucket(context), lambda at: shrunk(
+                np.diff(first[at], prepend=np.uint64(0)), context[at], word[at], times[at])), []).to_batches()[0]
 
     def triples(key, table):
-        first, middle, last = (read(table, name) for name in ("first", "middle", "last"))
-        context, middle, last, times = merged((pair_codes(first, middle), middle, last), read(table, "times", np.uint32))
-        path = _write_followers(folder, f"triples-{key[0].as_py():05d}", context, last, times)
-        first, second, counts, kinds = merged((middle, last), times, np.ones(len(times)))
-        return written(key, path, times, rows(bucket_of(first), first=first, second=second, times=counts, kinds=kinds))
+        parts = [restored([part], 4) for part in table.column("runs").to_pylist()]
+        first = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts])
+        _, middle, last, times = np.concatenate(parts, axis=1)
+        context, word, times = merged(joined(first, middle), last, times)
+        own, spread = _spread(context, times)
+        code, single = codes(own, np.zeros(1, np.uint32)), spread[0] == 1
+        order = np.argsort(code[~single], kind="stable")
+        path = _write(folder, f"triples-{key[0].as_py():05d}", [
+            *keyed(np.sort(code[single])), code[~single][order], small(spread[:, ~single][:, order].ravel()), *_followers(context, word, times)])
+        # Nothing but the beginning stands before the beginning, so first words count as often as they occur.
+        kinds = np.where(context == joined(np.array([START_NUMBER]), np.array([START_NUMBER])), times, 1)
+        before, word, kinds = merged(context & np.uint64(2**32 - 1), word, kinds)
+        bucket = np.where(before == START_NUMBER, 0, before & mask)
+        return sent(*_by_bucket(bucket, lambda at: shrunk(before[at], word[at], kinds[at])), [(key[0].as_py(), "triples", path, [*tally(times), len(times)])])
 
     def pairs(key, table):
-        first, second, counts, kinds = merged((read(table, "first"), read(table, "second")), read(table, "times", np.int64), read(table, "kinds", np.int64))
-        path = _write_followers(folder, f"pairs-{key[0].as_py():05d}", first, second, kinds)
-        word, counts, befores = summed(second, counts, np.ones(len(second)))
-        return written(key, path, kinds, rows(bucket_of(word), word=word, times=counts, kinds=befores))
-
-    def words(key, table):
-        word, counts, kinds = summed(read(table, "word"), read(table, "times", np.int64), read(table, "kinds", np.int64))
-        path = _write(folder, f"words-{key[0].as_py():05d}", [word, small(counts), small(kinds)])
-        return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "path": [path], "tally": [[*tally(kinds), int((kinds > 2).sum()), len(word), int(counts.sum())]]})
-
-    files = "path string, source int, tally array<long>"
-    runs = stage(texts.mapInArrow(count, "bucket int, first binary, middle binary, last binary, times binary")
-                 .groupBy("bucket").applyInArrow(triples, f"bucket int, first binary, second binary, times binary, kinds binary, {files}"), "word_runs")
-    triple_rows = runs.select("source", "path", "tally").distinct().collect()
-    counted = checkpoint(runs.select("bucket", "first", "second", "times", "kinds").groupBy("bucket")
-                         .applyInArrow(pairs, f"bucket int, word binary, times binary, kinds binary, {files}"))
-    pair_rows = counted.select("source", "path", "tally").distinct().collect()
-    word_rows = checkpoint(counted.select("bucket", "word", "times", "kinds").groupBy("bucket")
-                           .applyInArrow(words, "bucket int, path string, tally array<long>")).collect()
-    by_triple, by_pair = (np.array([r["tally"] for r in found], np.int64).reshape(-1, 5).sum(0) for found in (triple_rows, pair_rows))
-    by_word = np.array([r["tally"] for r in word_rows], np.int64).reshape(-1, 7).sum(0)
+        (before, word, kinds), done = received(table, 3)
+        if not len(word):
+            return sent([], [], done)
+        before, word, kinds = merged(before.astype(np.uint64), word, kinds)
+        own, spread = _spread(before, kinds)
+        dense = np.zeros((4, int(own.max() >> np.uint64(bits)) + 1), np.int64)
+        dense[:, (own >> np.uint64(bits)).astype(np.int64)] = spread
+        path = _write(folder, f"pairs-{key[0].as_py():05d}", [small(dense.ravel()), *_followers(before, word, kinds)])
+        word, befores = summed(word, np.ones(len(word), np.int64))
+        return sent(*_by_bucket(word & np.uint32(mask), lambda at: shrunk(word[at], befores[at])),
+                    [*done, (key[0].as_py(), "pairs", path, [*tally(kinds), len(kinds)])])
+
+    def singles(key, table):
+        (word, befores), done = received(table, 2)
+        if not len(word):
+            return sent([], [], done)
+        word, befores = summed(word, befores)
+        dense = np.zeros(int(word.max() >> np.uint32(bits)) + 1, np.int64)
+        dense[word >> np.uint32(bits)] = befores
+        path = _write(folder, f"words-{key[0].as_py():05d}", [small(dense)])
+        return sent([], [], [*done, (key[0].as_py(), "words", path, [*tally(befores), int((befores > 2).sum())])])
+
+    runs = texts.mapInArrow(count, schema)
+    for step in (triples, pairs, singles):
+        runs = runs.groupBy("bucket").applyInArrow(step, schema)
+    found = checkpoint(runs).collect()
+    files = {kind: {r["bucket"]: r["path"] for r in found if r["kind"] == kind} for kind in ("triples", "pairs", "words")}
+    by_triple, by_pair, by_word = (np.array([r["tally"] for r in found if r["kind"] == kind], np.int64).reshape(-1, 5).sum(0) for kind in files)
     taken = discounts(by_word[:4].tolist())
-    paths = lambda found, name: {r[name]: r["path"] for r in found}
-    return Model(bits, paths(triple_rows, "source"), paths(pair_rows, "source"), paths(word_rows, "bucket"), int(by_word[6]), int(by_word[5]), int(by_pair[4]),
+    return Model(vocabulary, files["triples"], files["pairs"], files["words"], all_tokens, words, int(by_pair[4]),
                  discounts(by_triple[:4].tolist()), discounts(by_pair[:4].tolist()), taken, float(taken[1:] @ by_word[[0, 1, 4]]))
 
 
