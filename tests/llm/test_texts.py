@@ -4,7 +4,9 @@ import hashlib
 import random
 import zlib
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
@@ -201,13 +203,13 @@ def test_language_model_probabilities_sum_to_one(spark, scratch, docs):
     ask = [(0, ""), *((k, w) for k, w in enumerate([*words, "new"], 1))]
     got = {r["doc_id"]: r for r in language_model.score(spark.createDataFrame(ask, "doc_id long, text string"), model).collect()}
     assert (model.tokens, model.words) == (40 * 31, 5) and got[5]["n_known"] == 1
-    import numpy as np
-
-    hashes = language_model.WordHashes()
-    after = np.array([hashes[w.encode()] for w in [*words, "new"]] + [language_model.END], np.uint64)
-    for before in (hashes[b"a"], hashes[b"d"]):
-        for earlier in (hashes[b"b"], hashes[b"new"], language_model.START):
-            chances = model.log_chances(after, np.full(6, before, np.uint64), np.full(6, earlier, np.uint64))[1]
+    hashes = np.array([*(xxhash.xxh64_intdigest(w.encode()) for w in [*words, "new"]), language_model.END], np.uint64)
+    order = np.argsort(hashes)
+    after = np.zeros(6, np.uint32)
+    after[order] = model.vocabulary.look_up(hashes[order])[0]
+    for before in after[[0, 3]]:
+        for earlier in (after[1], 0, language_model.START_NUMBER):
+            chances = model.log_chances(after, np.full(6, before, np.uint32), np.full(6, earlier, np.uint32))
             assert 10 ** chances @ np.ones(6) == pytest.approx(1)
     assert language_model.score(docs, model).count() == docs.count()
 

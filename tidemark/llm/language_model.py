@@ -16,22 +16,24 @@ import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.chunks import text_chunks, utf8
-from tidemark.llm.shingle_sets import WordHashes, mixed
+from tidemark.llm.chunks import Numbering, text_chunks, utf8
+from tidemark.llm.shingle_sets import mixed
 from tidemark.session import checkpoint, new_store_dir, ship_package
 from tidemark.sources.tables import read_table
 
-#: Stand for the beginning and the end of a text; the end counts as a token.
-START, END = np.uint64(1), np.uint64(2)
+#: Stands for the end of a text, which counts as a token.
+END = np.uint64(2)
 #: Number of the beginning of a text; words that the model does not know have number 0.
 START_NUMBER = 1
 BUCKET_BYTES = 16 << 20
@@ -50,22 +52,43 @@ def codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(mixed(context) * _STEP + word.astype(np.uint64)).astype(np.uint32)
 
 
-def tokens(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, those of the token before it and the one before that, and its text's number; A-Z count as lower case."""
-    if len(hashes) > KNOWN_WORDS:
-        hashes.clear()
-    split = [t.lower().split() for t in texts]
-    sizes = np.array([len(w) + 1 for w in split])
-    last, word = np.cumsum(sizes) - 1, np.full(sizes.sum(), END)
-    inner = np.ones(len(word), bool)
-    inner[last] = False
-    word[inner] = np.fromiter((hashes[w] for words in split for w in words), np.uint64, len(word) - len(split))
-    starts = np.r_[0, last[:-1] + 1]
-    before = np.r_[START, word[:-1]]
-    before[starts] = START
-    earlier = np.r_[START, before[:-1]]
-    earlier[starts] = START
-    return word, before, earlier, np.repeat(np.arange(len(texts)), sizes)
+class Lexicon:
+    """The words that a process has met, each with a place, and columns of numbers by place.
+
+    ``describe`` turns the sorted hashes of new words into those columns, so that each word is hashed and looked up once.
+    """
+
+    def __init__(self, describe: Callable[[np.ndarray], tuple[np.ndarray, ...]]):
+        self.describe, self.places, self.columns = describe, Numbering(), None
+
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each token, and where each text's end is; A-Z count as lower case."""
+        if len(self.places) > KNOWN_WORDS:
+            self.places.clear()
+        known = len(self.places)
+        split = [t.lower().split() for t in texts]
+        ends = np.cumsum([len(words) + 1 for words in split]) - 1
+        place = np.full(ends[-1] + 1, self.places[b""])
+        inner = np.ones(len(place), bool)
+        inner[ends] = False
+        place[inner] = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, len(place) - len(split))
+        new = np.fromiter((xxhash.xxh64_intdigest(w) if w else END for w in islice(self.places, known, None)), np.uint64)
+        order = np.argsort(new)
+        back = np.empty(len(new), np.int64)
+        back[order] = np.arange(len(new))
+        found = [c[back] for c in self.describe(new[order])]
+        self.columns = [np.r_[old, c] for old, c in zip(self.columns, found, strict=True)] if known else found
+        return place, ends
+
+
+def followed(word: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number before each token and the one before that; texts begin with :data:`START_NUMBER`."""
+    starts = np.r_[0, ends[:-1] + 1]
+    before = np.r_[word[:1], word[:-1]]
+    before[starts] = START_NUMBER
+    earlier = np.r_[before[:1], before[:-1]]
+    earlier[starts] = START_NUMBER
+    return before, earlier
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +143,7 @@ def restored(parts: list[bytes], columns: int) -> np.ndarray:
 
 def _by_bucket(bucket: np.ndarray, encode: Callable[[np.ndarray], bytes]) -> tuple[list[int], list[bytes]]:
     """What ``encode`` makes of the places of each bucket's entries, which keep their order."""
-    order = np.argsort(bucket.astype(np.uint32), kind="stable")
+    order = np.argsort(small(bucket), kind="stable")
     ends = np.flatnonzero(np.r_[bucket[order][1:] != bucket[order][:-1], True][:len(bucket)]) + 1
     parts = np.split(order, ends[:-1]) if len(ends) else []
     return [int(bucket[part[0]]) for part in parts], [encode(part) for part in parts]
@@ -225,13 +248,8 @@ class Words:
                 known, numbers, counts = _mapped(path)
                 at, there = located(known, hashes[own])
                 number[own], count[own] = np.where(there, numbers[at], 0), np.where(there, counts[at], 0)
-        number[hashes == START] = START_NUMBER
         return number, count
 
-    def numbered(self, *columns: np.ndarray) -> list[np.ndarray]:
-        distinct, at = np.unique(np.concatenate(columns), return_inverse=True)
-        return np.split(self.look_up(distinct)[0][at], np.cumsum([len(c) for c in columns])[:-1])
-
     def bucket(self, context: np.ndarray) -> np.ndarray:
         """The file that holds a pair of words and what follows it."""
         return (mixed(context) >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -253,7 +271,8 @@ class Model:
     word_discounts: np.ndarray
     word_mass: float
 
-    def _parts(self, bucket: np.ndarray, files: dict[int, str]):
+    def _parts(self, bucket: np.ndarray, known: np.ndarray, files: dict[int, str]):
+        bucket = small(np.where(known, bucket, 1 << self.vocabulary.bits))
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange((1 << self.vocabulary.bits) + 1))
         for k, path in files.items():
@@ -263,25 +282,22 @@ class Model:
     def _ranks(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (numbers & np.uint32((1 << self.vocabulary.bits) - 1)).astype(np.int64), (numbers >> np.uint32(self.vocabulary.bits)).astype(np.int64)
 
-    def log_chances(self, word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, and the model's log10 probability of it after ``earlier`` and ``before``; all are hashes of words."""
-        distinct, at = np.unique(np.concatenate([word, before, earlier]), return_inverse=True)
-        numbers, counts = self.vocabulary.look_up(distinct)
-        word, before, earlier = np.split(numbers[at], 3)
+    def log_chances(self, word: np.ndarray, before: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """The model's log10 probability of each word after ``earlier`` and ``before``; all are numbers of words."""
         bucket, rank = self._ranks(word)
         kinds = np.zeros(len(word), np.int64)
-        for rows, (before_it,) in self._parts(np.where(word > START_NUMBER, bucket, -1), self.word_files):
+        for rows, (before_it,) in self._parts(bucket, word > START_NUMBER, self.word_files):
             kinds[rows] = before_it[rank[rows]]
         lower = np.maximum(kinds - self.word_discounts[np.minimum(kinds, 3)], 0) + self.word_mass / (self.words + 1)
         chance = lower / self.pairs if self.pairs else np.full(len(word), 1.0)
 
         bucket, rank = self._ranks(before)
         bucket[before == START_NUMBER] = 0
-        for rows, (totals, *arrays) in self._parts(np.where(before > 0, bucket, -1), self.pair_files):
+        for rows, (totals, *arrays) in self._parts(bucket, before > 0, self.pair_files):
             totals = totals.reshape(4, -1)[:, rank[rows]]
             self._interpolate(chance, rows[totals[0] > 0], totals[:, totals[0] > 0], arrays, before.astype(np.uint64), word, self.pair_discounts)
         context = joined(earlier, before)
-        for rows, arrays in self._parts(np.where((earlier > 0) & (before > 0), self.vocabulary.bucket(context), -1), self.triple_files):
+        for rows, arrays in self._parts(self.vocabulary.bucket(context), (earlier > 0) & (before > 0), self.triple_files):
             single, several, totals, followers = arrays[:2], arrays[2], arrays[3].reshape(4, -1), arrays[4:]
             code = codes(context[rows], np.zeros(1, np.uint32))
             spread = np.zeros((4, len(rows)), np.int64)
@@ -290,7 +306,7 @@ class Model:
             spread[:, there] = totals[:, place[there]]
             known = spread[0] > 0
             self._interpolate(chance, rows[known], spread[:, known], followers, context, word, self.triple_discounts)
-        return counts[at[:len(word)]], np.log10(chance)
+        return np.log10(chance)
 
     @staticmethod
     def _interpolate(chance, rows, spread, followers, context, word, taken) -> None:
@@ -302,9 +318,10 @@ class Model:
 def number_words(texts: DataFrame, folder: str, bits: int) -> tuple[Words, int, int]:
     """Count all words of ``texts.text`` and number them; also returns the number of distinct words and of all tokens."""
     def count(batches):
-        hashes = WordHashes()
+        lexicon = Lexicon(lambda hashes: (hashes,))
         for part in text_chunks(batches, limit=12 << 20):
-            word, times = np.unique(tokens(utf8(part), hashes)[0], return_counts=True)
+            times = np.bincount(lexicon.read(utf8(part))[0])
+            word, times = lexicon.columns[0][:len(times)][times > 0], times[times > 0]
             bucket, rows = _by_bucket(word >> np.uint64(64 - bits), lambda at: (word[at].tobytes(), shrunk(times[at])))
             yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket, pa.int32()), "word": pa.array([r[0] for r in rows], pa.binary()),
                                               "times": pa.array([r[1] for r in rows], pa.binary())})
@@ -347,9 +364,11 @@ def train(docs: DataFrame, folder: str, bucket_bytes: int = BUCKET_BYTES) -> Mod
         return restored([r[1] for r in rows if r[1] is not None], columns), [(r[0], *r[2:]) for r in rows if r[1] is None]
 
     def count(batches):
-        hashes = WordHashes()
+        lexicon = Lexicon(vocabulary.look_up)
         for part in text_chunks(batches, limit=12 << 20):
-            word, before, earlier = vocabulary.numbered(*tokens(utf8(part), hashes)[:3])
+            place, ends = lexicon.read(utf8(part))
+            word = lexicon.columns[0][place]
+            before, earlier = followed(word, ends)
             context, word, times = merged(joined(earlier, before), word, np.ones(len(word), np.uint32))
             first = context >> _HALF
             yield sent(*_by_bucket(vocabulary.bucket(context), lambda at: shrunk(
@@ -414,10 +433,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches):
-        hashes = WordHashes()
+        lexicon = Lexicon(model.vocabulary.look_up)
         for part in text_chunks(batches):
-            word, before, earlier, text = tokens(utf8(part), hashes)
-            count, chance = model.log_chances(word, before, earlier)
+            place, ends = lexicon.read(utf8(part))
+            word, count = (c[place] for c in lexicon.columns)
+            chance, text = model.log_chances(word, *followed(word, ends)), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
             n = len(part)
             yield pa.RecordBatch.from_arrays(
