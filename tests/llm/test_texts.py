@@ -132,6 +132,16 @@ def test_shards_are_even_and_slots_gapless(spark, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_written_shards_keep_every_row_and_column(spark, scratch):
+    rows = [(i % 40 or None, "same" if i % 3 else f"text {i}", f"k{i}", "own", i) for i in range(120)] + [(7, None, "k", None, 500)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, shard string, copy int")
+    placed = sharding.assign_shards(docs, shards=3).persist()
+    sharding.write_shards(docs, placed, f"{scratch}/out")
+    found = spark.read.parquet(f"{scratch}/out")
+    assert sorted(map(repr, rows)) == sorted(repr(tuple(r)) for r in found.select(*docs.columns).collect())
+    assert sorted(map(tuple, found.select("_shard", "slot").collect())) == sorted(map(tuple, placed.select("shard", "slot").collect()))
+
+
 def test_small_groups_of_copies_stay_whole_beside_a_large_one(spark):
     rows = [(i, "same text" * 20 if i % 2 else " ".join(prose(i % 1000, 30))) for i in range(6000)]
     placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=5).toPandas()

@@ -98,14 +98,19 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, range_rows: int = RANGE
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
     """Write ``docs`` with ``shard`` and ``slot`` below ``path``, a folder for each shard.
 
-    Repeated rows are matched one to one, so each keeps a slot of its own.
+    Repeated rows are matched one to one, so each keeps a slot of its own.  All columns of ``docs`` are kept; where it has a ``shard`` or
+    ``slot`` of its own, the new column gets an underscore in front.
     """
+    def free(name: str) -> str:
+        return free(f"_{name}") if name.lower() in {c.lower() for c in docs.columns} else name
+
     copy = F.row_number().over(Window.partitionBy("doc_id", "key").orderBy("doc_id"))
-    keyed = docs.withColumn("key", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))).withColumn("copy", copy).alias("d")
-    slots = placed.select("doc_id", "key", "shard", "slot", copy.alias("copy")).alias("p")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("key"))
     same = F.expr("d.doc_id <=> p.doc_id AND d.key = p.key AND d.copy = p.copy")
-    (keyed.join(slots, same).select(*(F.col(f"d.`{c}`") for c in docs.columns), "p.shard", "p.slot")
-     .write.partitionBy("shard").parquet(path))
+    found = rows.withColumn("copy", copy).alias("d").join(placed.select("doc_id", "key", "shard", "slot", copy.alias("copy")).alias("p"), same)
+    (found.select("d.row.*", F.col("p.shard").alias(free("shard")), F.col("p.slot").alias(free("slot")))
+     .write.partitionBy(free("shard")).parquet(path))
 
 
 def byte_shards_job(spark: SparkSession, base: str) -> DataFrame:
