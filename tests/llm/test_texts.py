@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    components,
     decontamination,
     language_model,
     line_rules,
@@ -72,6 +73,29 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_large_buckets_and_groups_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(components, "HOT_NODES", 2)
+    base, rows = prose(50, 120), []
+    for k in range(90):
+        words = list(base)
+        words[k % 60 + 1] = f"other{k}"
+        rows.append((k, " ".join(words)))
+    rows += [(1000 + k, " ".join(prose(2000 + k, 60))) for k in range(40)]
+    sets = {i: shingles(t) for i, t in rows}
+    links = {i: sum(j != i and len(s & o) >= 0.8 * len(s | o) for j, o in sets.items()) for i, s in sets.items()}
+    got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: r["n_links"] for i, r in got.items()} == links
+    assert {r["class_id"] for i, r in got.items() if i < 90} == {0}
+    assert all(r["class_id"] == i for i, r in got.items() if i >= 1000)
+
+
+def test_components_of_stars_and_chains(spark):
+    links = [(0, k) for k in range(1, 40)] + [(500, k) for k in range(460, 500)] + [(k, k + 1) for k in range(100, 130)] + [(7, 7)]
+    found = {r["node"]: r["component"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == dict.fromkeys(range(40), 0) | dict.fromkeys(range(460, 501), 460) | dict.fromkeys(range(100, 131), 100)
+
+
 def test_repeated_passages_match_a_search_of_every_string(spark, empty):
     draw = random.Random(3)
     base = ["".join(draw.choice("abcde ") for _ in range(400)) for _ in range(5)]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import stage
 
+#: Nodes with the most links, whose smallest neighbours travel to the links; any other has less than this part of them.
+HOT_NODES = 1000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that links reach from it, for every node of ``links`` (a, b).
@@ -18,11 +21,10 @@ def components(links: DataFrame) -> DataFrame:
     links = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links")
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = (both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        larger = stage(larger.distinct(), "links")
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a != b")
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count(F.lit(1)).alias("n"))
+        larger = stage(_moved(both.filter("b > a"), least).distinct(), "links")
+        least = larger.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+        smaller = _moved(larger, least).filter("a != b")
         new = stage(smaller.unionAll(least.select("a", F.col("least").alias("b"))).distinct(), "links")
         if not _changed(links, new):
             break
@@ -31,6 +33,17 @@ def components(links: DataFrame) -> DataFrame:
         new.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
+def _moved(links: DataFrame, least: DataFrame) -> DataFrame:
+    """The far end ``b`` of each link, linked to the smallest neighbour of its near end ``a``.
+
+    The links of one node may be a large part of all, so those of the nodes with most links stay where they are.
+    """
+    hot = least.orderBy(F.desc("n"), "a").limit(HOT_NODES).select("a", "least")
+    near = links.join(F.broadcast(hot), "a", "left")
+    rest = near.filter("least IS NULL").drop("least").join(least.select("a", "least"), "a")
+    return near.filter("least IS NOT NULL").unionByName(rest).select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
 def _changed(old: DataFrame, new: DataFrame) -> bool:
     """Whether two sets of distinct links differ, by count and two independent sums of hashes."""
     def mark(links: DataFrame):

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.chunks import text_chunks, utf8
@@ -22,8 +22,10 @@ TOKENS = 64
 RECALL = 0.99
 #: Documents for which paths of three tokens split unlike texts well; with more, paths grow.
 PATH_BASE = 200_000
-#: Members of a bucket, or of a group, that are compared with each other at a time.
+#: Most members of a bucket, or of a group, that one task compares with as many others.
 BLOCK = 1024
+#: Buckets with more than a block, largest first, that are dealt over several tasks; the others hold too few rows to matter.
+DEALT_BUCKETS = 50_000
 KNOWN_WORDS = 500_000
 FACTORS = np.random.default_rng(5).integers(0, 2**31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -89,19 +91,28 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
-def _alike(left: np.ndarray, right: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose signatures agree in ``least`` places."""
-    same = np.zeros((len(left), len(right)), np.uint8)
-    for k in range(left.shape[1]):
-        same += left[:, k][:, None] == right[:, k]
-    return np.nonzero(same >= least)
+def _reached(signs: np.ndarray, least: int) -> np.ndarray:
+    """For each row the first that it is connected with by rows whose signatures agree in ``least`` places.
+
+    A row is compared only with those that no class has taken yet, so a bucket of copies takes time in line with its size.
+    """
+    root, left = np.arange(len(signs)), np.arange(len(signs))
+    while len(left):
+        first, front, left = left[0], left[:1], left[1:]
+        while len(front) and len(left):
+            row, front = front[0], front[1:]
+            met = np.count_nonzero(signs[left] == signs[row], axis=1) >= least
+            root[left[met]] = first
+            front, left = np.concatenate([front, left[met]]), left[~met]
+    return root
 
 
 def candidate_links(texts: DataFrame, n: int, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Links ``a`` - ``b`` that join all texts whose signatures agree within some bucket of a path.
 
-    Buckets with one text say nothing; within the others members are compared block by block, and each is linked to
-    the smallest that it is connected with, so a bucket returns no more links than members.
+    Buckets with one text say nothing; within the others each member is linked to the first that it is connected with,
+    so a bucket returns no more links than members.  Large buckets are cut into parts, and every pair of parts is
+    compared by itself.
     """
     depth = 3 + max(0, round(math.log(max(n, 1) / PATH_BASE, 4)))
     runs = path_runs(depth, recall)
@@ -137,23 +148,33 @@ def candidate_links(texts: DataFrame, n: int, similarity: float = SIMILARITY, re
         starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1], True])
         a, b = [], []
         for k in np.flatnonzero(np.diff(starts) > 1):
-            lo, hi = starts[k], starts[k + 1]
-            x, y = [], []
-            for i in range(lo, hi, BLOCK):
-                for j in range(i, hi, BLOCK):
-                    p, q = _alike(signs[i:min(i + BLOCK, hi)], signs[j:min(j + BLOCK, hi)], least)
-                    keep = p + i < q + j
-                    x.append(p[keep] + i - lo)
-                    y.append(q[keep] + j - lo)
-            root = _roots(np.concatenate(x), np.concatenate(y), hi - lo)
-            far = np.flatnonzero(root != np.arange(hi - lo))
-            a.append(ids[lo + far])
-            b.append(ids[lo + root[far]])
+            own = ids[starts[k]:starts[k + 1]]
+            root = _reached(signs[starts[k]:starts[k + 1]], least)
+            far = np.flatnonzero(root != np.arange(len(own)))
+            a.append(own[far])
+            b.append(own[root[far]])
         none = np.zeros(0, np.int64)
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *a])), pa.array(np.concatenate([none, *b]))], ["a", "b"])
 
     walked = texts.select("text", "signature").mapInArrow(walk, "path long, text long, sign binary")
-    return walked.repartition("path").sortWithinPartitions("path").mapInArrow(compare, "a long, b long")
+    sizes = walked.groupBy("path").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > BLOCK)
+    large = stage(sizes.orderBy(F.desc("members"), "path").limit(DEALT_BUCKETS).select("path", parts("members").alias("parts")), "buckets")
+    dealt = (walked.join(F.broadcast(large), "path", "left").withColumn("part", F.pmod(F.xxhash64("text"), "parts").cast("int"))
+             .select("path", "text", "sign", F.explode_outer(part_pairs()).alias("pair")))
+    own = F.when(F.col("pair").isNull(), F.col("path")).otherwise(F.xxhash64("path", "pair.first", "pair.second"))
+    buckets = dealt.select(own.alias("path"), "text", "sign")
+    return buckets.repartition("path").sortWithinPartitions("path").mapInArrow(compare, "a long, b long")
+
+
+def parts(members: str) -> Column:
+    """Parts of a group whose members are all compared: more of them as it grows, so that no pair of parts stands out."""
+    return F.greatest(F.ceil(F.col(members) / BLOCK), F.floor(F.sqrt(members) / 4), F.lit(1)).cast("int")
+
+
+def part_pairs() -> Column:
+    """The pairs of parts, smaller one first, in which the rows of ``part`` of ``parts`` take part."""
+    return F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
+        F.least("part", other).alias("first"), F.greatest("part", other).alias("second")))
 
 
 def exact_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -192,9 +213,7 @@ def exact_links(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             "text": ids, "root": ids[_roots(a, b, n)], "n_links": np.bincount(a, minlength=n) + np.bincount(b, minlength=n),
             "n_linked": (np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)).astype(np.int64)})
 
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.least("part", other).alias("first"), F.greatest("part", other).alias("second")))
-    return (texts.withColumn("pair", F.explode(pairs)).select("text", "copies", "body", "group", "part", "pair.first", "pair.second")
+    return (texts.withColumn("pair", F.explode(part_pairs())).select("text", "copies", "body", "group", "part", "pair.first", "pair.second")
             .groupBy("group", "first", "second").applyInArrow(compare, "text long, root long, n_links long, n_linked long"))
 
 
@@ -214,7 +233,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     members = stage(groups.join(sizes, "component").join(texts.withColumnRenamed("text", "node"), "node").select(
         F.col("node").alias("text"), "text_key", "copies", F.col("component").alias("group"),
-        F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
+        parts("members").alias("parts"))
         .withColumn("part", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int")), "members")
     bodies = _keyed(docs).toDF("text", "body", "text_key")
     compared = stage(exact_links(bodies.join(members.hint("merge"), ["text", "text_key"]), similarity), "compared")
