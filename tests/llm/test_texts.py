@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     components,
     decontamination,
+    hot_keys,
     language_model,
     line_rules,
     near_duplicates,
@@ -75,7 +76,7 @@ def test_near_duplicates_match_all_pairs(docs, empty):
 
 def test_large_buckets_and_groups_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
-    monkeypatch.setattr(components, "HOT_NODES", 2)
+    monkeypatch.setattr(hot_keys, "HOT_KEYS", 2)
     base, rows = prose(50, 120), []
     for k in range(90):
         words = list(base)
@@ -230,6 +231,31 @@ def test_line_rules_keep_ordinary_texts(spark, docs):
     assert odd[300]["n_words"] == 0 and odd[303]["word_chars"] == 2
 
 
+def test_pages_of_shared_lines_go_also_at_large_hosts(spark, monkeypatch, empty):
+    monkeypatch.setattr(hot_keys, "HOT_KEYS", 1)
+    notices = [" ".join(prose(900 + k, 30)) for k in range(3)]
+    rows = [(i, " ".join(prose(i, 90)), "big", None) for i in range(300)]
+    rows += [(400 + i, "\n".join([*notices, " ".join(prose(400 + i, 200))]), "big", None) for i in range(12)]
+    rows += [(500, "\n".join(notices), "big", None), (501, "\n".join(notices), "small", None)]
+    rows += [(600 + i, "a page that was copied\n" + " ".join(prose(7000, 90)), "big", None) for i in range(30)]
+    measured = line_rules.measure_lines(spark.createDataFrame(rows, SCHEMA))
+    verdict = {r["doc_id"]: r for r in line_rules.apply_rules(measured, line_rules.frequent_lines(measured)).collect()}
+    assert len(verdict) == len(rows)
+    assert [i for i, r in verdict.items() if not r["kept"]] == [500]
+    assert {r["lost_words"] for i, r in verdict.items() if 400 <= i <= 500} == {90}
+    none = line_rules.measure_lines(empty)
+    assert line_rules.apply_rules(none, line_rules.frequent_lines(none)).count() == 0
+
+
+def test_shared_lines_are_cut_and_every_row_and_column_stays(spark):
+    rows = [(i, f"Read 1{i} more\n\nown {chr(97 + i)} text", None, "kept", i) for i in range(12)] + [(1, None, None, None, 0), (None, "READ  7 more", None, "x", 1)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line_key string, n long")
+    found = line_rules.remove_frequent_lines(docs)
+    assert found.columns == docs.columns
+    want = [(i, f"\nown {chr(97 + i)} text", None, "kept", i) for i in range(12)] + [(1, None, None, None, 0), (None, "", None, "x", 1)] * 2
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_language_model_probabilities_sum_to_one(spark, scratch, docs):
     words = ["a", "b", "c", "d"]
     rows = [(i, " ".join(random.Random(i).choices(words, [8, 4, 2, 1], k=30))) for i in range(40)]

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.hot_keys import join_known
 from tidemark.session import stage
 
-#: Nodes with the most links, whose smallest neighbours travel to the links; any other has less than this part of them.
-HOT_NODES = 1000
-
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that links reach from it, for every node of ``links`` (a, b).
@@ -34,14 +32,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _moved(links: DataFrame, least: DataFrame) -> DataFrame:
-    """The far end ``b`` of each link, linked to the smallest neighbour of its near end ``a``.
-
-    The links of one node may be a large part of all, so those of the nodes with most links stay where they are.
-    """
-    hot = least.orderBy(F.desc("n"), "a").limit(HOT_NODES).select("a", "least")
-    near = links.join(F.broadcast(hot), "a", "left")
-    rest = near.filter("least IS NULL").drop("least").join(least.select("a", "least"), "a")
-    return near.filter("least IS NOT NULL").unionByName(rest).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    """The far end ``b`` of each link, linked to the smallest neighbour of its near end ``a``."""
+    return join_known(links, least, ["a"]).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _changed(old: DataFrame, new: DataFrame) -> bool:
