@@ -71,7 +71,8 @@ def measure_lines(docs: DataFrame, row: Column | None = None) -> DataFrame:
 def frequent_lines(measured: DataFrame, most: int = LINE_TEXTS) -> DataFrame:
     """``host``, ``line_key`` and ``n`` of lines that more than ``most`` different texts of the host have.
 
-    Copies of a text (but for letter case and numbers) count once: they are for deduplication to remove, and a text isn't poor because it was copied.
+    Copies of a text (but for letter case and numbers) count once: they are for deduplication to remove, and a text
+    isn't poor because it was copied.
     """
     lines = measured.select("host", F.xxhash64("line_keys").alias("content"), F.explode("line_keys").alias("line_key")).distinct()
     return lines.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most)
